@@ -149,11 +149,12 @@ def topk_join(
     spark = queries.sparkSession
     ship_package(spark)
     group_cols = list(group_cols)
-    q = queries.select(*group_cols, F.col(query_id).alias("_qid"), F.col(query_vec).alias("_qv"))
+    # Fresh aliases keep the two sides apart when they come from one table.
+    q = queries.select(*[F.col(c).alias(c) for c in group_cols], F.col(query_id).alias("_qid"), F.col(query_vec).alias("_qv"))
     item_cols = [F.col(item_id).alias("_iid"), F.col(item_vec).alias("_iv")]
     if scope_col:
         item_cols.append(F.col(scope_col).alias("_scope"))
-    i = items.select(*group_cols, *item_cols)
+    i = items.select(*[F.col(c).alias(c) for c in group_cols], *item_cols)
 
     # Group sizes: one small row per group, so they can be planned on the driver.
     if group_cols:
