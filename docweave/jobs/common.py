@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docweave.operators.chunking import spread
 from docweave.operators.embedding import DEFAULT_EMBEDDER
 from docweave.operators.index import build_index
 from docweave.plans.ingest import ChunkSettings, ingest
@@ -27,7 +28,8 @@ def document_path():
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents table as parsed text: doc_id, path, text."""
-    return read_input(spark, data_dir, "documents").select("doc_id", document_path().alias("path"), "text")
+    docs = read_input(spark, data_dir, "documents").select("doc_id", document_path().alias("path"), "text")
+    return spread(docs, "doc_id")
 
 
 def library_ingest(

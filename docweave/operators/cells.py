@@ -123,28 +123,12 @@ def train_cells(
         previous = None
         sizes = np.zeros(centres.shape[0], dtype=np.int64)
         for round_no in range(1, max_rounds + 1):
-            assigned = data.select(_assign_column("v", centres, previous, False).alias("a"), "v")
-            sums = (
-                assigned.select(F.col("a.cell").alias("cell"), F.posexplode("v").alias("pos", "x"))
-                .groupBy("cell", "pos")
-                .agg(F.sum("x").alias("s"))
-                .collect()
-            )
-            stats = assigned.groupBy(F.col("a.cell").alias("cell")).agg(
-                F.count(F.lit(1)).alias("n"),
-                F.sum((F.col("a.cell") != F.col("a.previous")).cast("int")).alias("changed"),
-            ).collect()
+            counts, changed_per_cell, acc = _round_partials(data, centres, previous)
             new = centres.copy()
-            counts = np.zeros(centres.shape[0], dtype=np.int64)
-            for r in stats:
-                counts[r["cell"]] = r["n"]
-            acc = np.zeros_like(centres)
-            for r in sums:
-                acc[r["cell"], r["pos"]] = r["s"]
             for c in range(centres.shape[0]):
                 if counts[c] > 0:
                     new[c] = acc[c] / counts[c]
-            changed = sum(int(r["changed"]) for r in stats)
+            changed = int(changed_per_cell.sum())
             previous, centres, sizes = centres, new, counts
             if round_no > 1 and changed == 0:
                 break
@@ -154,6 +138,41 @@ def train_cells(
         data.unpersist()
 
 
+def _round_partials(data: DataFrame, centres: np.ndarray, previous: np.ndarray | None):
+    """One k-means pass: per-cell counts, changed assignments and vector sums.
+
+    Every task folds its vectors into C partial sums, so only C rows per task
+    leave it and the driver adds them up.
+    """
+    ship_package()
+    n_cells = centres.shape[0]
+
+    def run(batches):
+        acc = np.zeros_like(centres)
+        cnt = np.zeros(n_cells, dtype=np.int64)
+        changed = np.zeros(n_cells, dtype=np.int64)
+        for pdf in batches:
+            m = _matrix(pdf["v"].tolist())
+            if m.size == 0:
+                continue
+            cell, _ = nearest(m, centres)
+            np.add.at(acc, cell, m)
+            cnt += np.bincount(cell, minlength=n_cells)
+            moved = cell if previous is None else cell[cell != nearest(m, previous)[0]]
+            changed += np.bincount(moved, minlength=n_cells)
+        yield pd.DataFrame({"cell": np.arange(n_cells), "n": cnt, "changed": changed, "s": list(acc)})
+
+    parts = data.mapInPandas(run, "cell int, n long, changed long, s array<double>").collect()
+    counts = np.zeros(n_cells, dtype=np.int64)
+    changed = np.zeros(n_cells, dtype=np.int64)
+    total = np.zeros_like(centres)
+    for r in parts:
+        counts[r["cell"]] += r["n"]
+        changed[r["cell"]] += r["changed"]
+        total[r["cell"]] += np.asarray(r["s"], dtype=np.float64)
+    return counts, changed, total
+
+
 def unit_length_column(vec_col: str):
     """Column: each vector scaled to unit length (zero vectors stay zero)."""
     ship_package()

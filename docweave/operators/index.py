@@ -48,6 +48,7 @@ def unique_chunks(chunks: DataFrame) -> DataFrame:
 def index_entries(chunks: DataFrame, embedder) -> DataFrame:
     """Index rows for a chunk table, embedding each distinct text once."""
     entries = unique_chunks(chunks).drop("n_sources")
+    entries = entries.repartition(chunks.sparkSession.sparkContext.defaultParallelism * 2, "chunk_id")
     return embed_text(entries, "chunked_text", embedder).withColumn("embedder_id", F.lit(embedder.id)).select(
         *INDEX_COLUMNS
     )

@@ -213,6 +213,13 @@ def topk_join(
     )
     keys = [*group_cols, "_qb", "_ib"]
     has_scope = bool(scope_col)
+    # Both sides are hash-partitioned on the block keys with a fixed count, so
+    # the cogroup needs no further exchange and adaptive execution cannot fold
+    # the scoring into a few tasks.
+    n_groups = sum(p["_nib"] * p["_nqb"] for p in plan)
+    n_parts = max(1, min(n_groups, spark.sparkContext.defaultParallelism * 4))
+    qx = qx.repartition(n_parts, *keys)
+    ix = ix.repartition(n_parts, *keys)
 
     def score(qpdf: pd.DataFrame, ipdf: pd.DataFrame) -> pd.DataFrame:
         qs, its, ss, scs = _score_block(
