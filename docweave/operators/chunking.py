@@ -36,14 +36,13 @@ def _check(size: int, overlap: int) -> None:
         raise ValueError(f"need integers with 0 <= overlap < size, got size={size}, overlap={overlap}")
 
 
-def word_windows(text, size: int = DEFAULT_SIZE, overlap: int = DEFAULT_OVERLAP):
-    """Column: the word windows of `text` (null for null text)."""
-    _check(size, overlap)
-    w = words(text)
+def _windows_of(w, size: int, overlap: int):
+    """Column: word windows of a word-array column `w`."""
     n = F.size(w)
     starts = F.sequence(F.lit(0), F.greatest(n - F.lit(overlap + 1), F.lit(0)), F.lit(size - overlap))
-    windows = F.transform(starts, lambda s: F.array_join(F.slice(w, s + 1, size), " "))
-    return F.when(text.isNull(), F.lit(None)).when(n == 0, F.array().cast("array<string>")).otherwise(windows)
+    return F.when(n == 0, F.array().cast("array<string>")).otherwise(
+        F.transform(starts, lambda s: F.array_join(F.slice(w, s + 1, size), " "))
+    )
 
 
 def chunk_by_words(
@@ -57,14 +56,18 @@ def chunk_by_words(
     With n words, starts run from 0 up to the largest multiple of the step not
     above max(n - overlap - 1, 0); words are rejoined by one space.
     """
+    _check(size, overlap)
     text = F.col(text_col)
-    chunks = word_windows(text, size, overlap)
-    return docs.withColumns(
+    # The word array is its own column, referenced several times, so the
+    # optimizer keeps it computed once per row instead of inside the lambda.
+    with_words = docs.withColumn("_words", words(text))
+    w = F.col("_words")
+    return with_words.withColumns(
         {
-            "chunked_text": F.coalesce(chunks, F.array().cast("array<string>")),
+            "chunked_text": F.when(w.isNull(), F.array().cast("array<string>")).otherwise(_windows_of(w, size, overlap)),
             "chunker_status": F.when(text.isNull(), F.lit(NULL_TEXT_STATUS)).otherwise(F.lit(SUCCESS)),
         }
-    ).drop(text_col)
+    ).drop(text_col, "_words")
 
 
 # Length functions -----------------------------------------------------------
@@ -252,10 +255,18 @@ def chunk_errors(staged: DataFrame, key_cols: Sequence[str] = ("path",)) -> Data
 
 
 def explode_chunks(staged: DataFrame, key_cols: Sequence[str] = ("path",)) -> DataFrame:
-    """One row per chunk of every successful document, with its 0-based position."""
-    return staged.where(F.col("chunker_status").eqNullSafe(F.lit(SUCCESS))).select(
-        *key_cols, F.posexplode("chunked_text").alias("chunk_index", "chunked_text")
-    ).withColumn("chunk_index", F.col("chunk_index").cast("int"))
+    """One row per chunk of every successful document, with its 0-based position.
+
+    The outer form of posexplode is used so that the optimizer does not infer
+    a `size(chunked_text) > 0` filter and push a second copy of the whole
+    chunking expression below it; empty arrays are dropped afterwards.
+    """
+    return (
+        staged.where(F.col("chunker_status").eqNullSafe(F.lit(SUCCESS)))
+        .select(*key_cols, F.posexplode_outer("chunked_text").alias("chunk_index", "chunked_text"))
+        .where(F.col("chunk_index").isNotNull())
+        .withColumn("chunk_index", F.col("chunk_index").cast("int"))
+    )
 
 
 def chunk_ids(chunks: DataFrame) -> DataFrame:

@@ -108,6 +108,11 @@ def _score_block(q_ids, q_vecs, i_ids, i_vecs, i_scope, k: int, exclude_self: bo
     return out_q, out_i, out_s, out_scope
 
 
+def _pandas_dtype(dt) -> str:
+    name = dt.typeName()
+    return {"long": "int64", "integer": "int32", "double": "float64", "float": "float32"}.get(name, "object")
+
+
 def _block_plan(sizes: list[dict], parallelism: int, max_items: int, max_queries: int) -> list[dict]:
     """Number of query and item blocks per group, so every block stays bounded."""
     plan = []
@@ -221,7 +226,11 @@ def topk_join(
     qx = qx.repartition(n_parts, *keys)
     ix = ix.repartition(n_parts, *keys)
 
+    dtypes = {f.name: _pandas_dtype(f.dataType) for f in out_schema.fields}
+
     def score(qpdf: pd.DataFrame, ipdf: pd.DataFrame) -> pd.DataFrame:
+        if qpdf.empty or ipdf.empty:
+            return pd.DataFrame({c: pd.Series([], dtype=t) for c, t in dtypes.items()})
         qs, its, ss, scs = _score_block(
             qpdf["_qid"].tolist(),
             qpdf["_qv"].tolist(),
@@ -236,7 +245,7 @@ def topk_join(
             data[scope_col] = scs
         data[item_id] = its
         data["score"] = ss
-        return pd.DataFrame(data, columns=[f.name for f in out_schema.fields])
+        return pd.DataFrame({c: pd.Series(data[c], dtype=dtypes[c]) for c in dtypes})
 
     candidates = qx.groupBy(*keys).cogroup(ix.groupBy(*keys)).applyInPandas(score, out_schema)
     part = [query_id] + ([scope_col] if scope_col else [])
