@@ -170,3 +170,158 @@ def benchmark_retrieval_hits_job(spark: SparkSession, data_dir: str, k: int = 4)
 
 def chunk_error_report(staged: DataFrame) -> DataFrame:
     return chunk_error_rows(staged, ("doc_id", "path"))
+
+
+# Reference SQL (DuckDB), over the input tables as views of the same names.
+# Each query restates one job declaratively; tests compare the two.
+
+WORD_PATTERN_SQL = r"'[^ \t\n\x0B\f\r]+'"
+
+
+def word_chunk_ctes(size: int, overlap: int) -> str:
+    """CTEs docs, staged, chunk_rows (with chunk_id) and entries for word chunks of documents."""
+    step = size - overlap
+    return rf"""
+docs AS (
+  SELECT doc_id, coalesce(source, '') || '/' || CAST(doc_id AS VARCHAR) || '.txt' AS path, text,
+         regexp_extract_all(text, {WORD_PATTERN_SQL}) AS w
+  FROM documents),
+staged AS (
+  SELECT doc_id, path,
+         CASE WHEN text IS NULL OR len(w) = 0 THEN CAST([] AS VARCHAR[])
+              ELSE list_transform(range(0, greatest(len(w) - {overlap + 1}, 0) + 1, {step}),
+                                  lambda s: array_to_string(w[s + 1 : s + {size}], ' ')) END AS chunked_text,
+         CASE WHEN text IS NULL THEN 'ERROR: the document text is null' ELSE 'SUCCESS' END AS chunker_status
+  FROM docs),
+chunk_rows AS (
+  SELECT doc_id, path, CAST(generate_subscripts(chunked_text, 1) - 1 AS INTEGER) AS chunk_index,
+         unnest(chunked_text) AS chunked_text
+  FROM staged WHERE chunker_status = 'SUCCESS'),
+chunk_id_rows AS (SELECT *, md5(chunked_text) AS chunk_id FROM chunk_rows),
+entries AS (
+  SELECT chunk_id, min(chunked_text) AS chunked_text,
+         list_sort(list(DISTINCT {{'path': path, 'chunk_index': chunk_index}})) AS sources
+  FROM chunk_id_rows GROUP BY chunk_id)"""
+
+
+def sparse_embedding_cte(name: str, source: str, key: str, text: str) -> str:
+    """CTE `name`(key, bucket, v): the non-zero buckets of the hashing embedding."""
+    return rf"""
+{name}_words AS (
+  SELECT {key}, unnest(list_distinct(regexp_extract_all({text}, {WORD_PATTERN_SQL}))) AS word FROM {source}),
+{name} AS (
+  SELECT {key}, CAST(('0x' || substr(md5(word), 1, 8)) AS BIGINT) % 256 AS bucket,
+         sum(CASE WHEN substr(md5(word), 9, 1) < '8' THEN 1 ELSE -1 END) AS v
+  FROM {name}_words GROUP BY ALL)"""
+
+
+def knn_ctes(k: int, questions: str) -> str:
+    """CTE hits(question_id, rank, chunk_id, score, chunked_text, sources) over `entries`."""
+    return rf"""
+qrows AS ({questions}),
+{sparse_embedding_cte("qsparse", "qrows", "question_id", "question")},
+{sparse_embedding_cte("esparse", "entries", "chunk_id", "chunked_text")},
+qnorm AS (SELECT question_id, sum(v * v) AS n2 FROM qsparse GROUP BY question_id HAVING sum(v * v) > 0),
+enorm AS (SELECT chunk_id, sum(v * v) AS n2 FROM esparse GROUP BY chunk_id HAVING sum(v * v) > 0),
+dots AS (
+  SELECT q.question_id, e.chunk_id, sum(q.v * e.v) AS dot
+  FROM qsparse q JOIN esparse e ON q.bucket = e.bucket GROUP BY ALL),
+scored AS (
+  SELECT q.question_id, e.chunk_id,
+         CAST(coalesce(d.dot, 0) AS DOUBLE) / sqrt(CAST(q.n2 AS DOUBLE) * CAST(e.n2 AS DOUBLE)) AS score
+  FROM qnorm q CROSS JOIN enorm e
+  LEFT JOIN dots d ON d.question_id = q.question_id AND d.chunk_id = e.chunk_id),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY question_id ORDER BY score DESC, chunk_id) AS INTEGER) AS rank
+  FROM scored),
+hits AS (
+  SELECT r.question_id, r.rank, r.chunk_id, r.score, e.chunked_text, e.sources
+  FROM ranked r JOIN entries e USING (chunk_id) WHERE r.rank <= {k})"""
+
+
+BENCHMARK_QUESTIONS_SQL = "SELECT item_id AS question_id, text AS question FROM benchmark"
+
+CONTEXT_CTES = r"""
+ctx AS (
+  SELECT question_id,
+         string_agg('[' || regexp_replace(sources[1].path, '^.*/', '') || '-' || CAST(sources[1].chunk_index AS VARCHAR)
+                    || '] ' || chunked_text, chr(10) ORDER BY rank) AS context,
+         list(regexp_replace(sources[1].path, '^.*/', '') || '-' || CAST(sources[1].chunk_index AS VARCHAR)
+              ORDER BY rank) AS labels
+  FROM hits GROUP BY question_id),
+contexts AS (
+  SELECT q.question_id, q.question, coalesce(c.context, '') AS context,
+         coalesce(c.labels, CAST([] AS VARCHAR[])) AS labels
+  FROM qrows q LEFT JOIN ctx c USING (question_id))"""
+
+
+def answer_ctes(max_tokens: int) -> str:
+    return rf"""
+answered AS (
+  SELECT question_id, question, labels,
+         CASE WHEN question IS NULL THEN NULL
+              WHEN context = '' THEN ''
+              ELSE array_to_string(regexp_extract_all(split_part(context, chr(10), 1), {WORD_PATTERN_SQL})[1 : {max_tokens}], ' ')
+         END AS answer
+  FROM contexts),
+answers AS (
+  SELECT question_id, question, answer,
+         CASE WHEN answer IS NULL THEN CAST([] AS VARCHAR[])
+              ELSE list_filter(labels, lambda l: contains(answer, '[' || l || ']')) END AS citations,
+         CASE WHEN question IS NULL THEN 'ERROR: the question is null' ELSE 'SUCCESS' END AS status
+  FROM answered)"""
+
+
+CHUNK_BY_WORDS_SQL = (
+    "WITH" + word_chunk_ctes(1024, 256) + "\nSELECT doc_id, path, chunked_text, chunker_status FROM staged"
+)
+EXPLODE_CHUNKS_SQL = (
+    "WITH" + word_chunk_ctes(1024, 256) + "\nSELECT doc_id, path, chunk_index, chunked_text FROM chunk_rows"
+)
+CHUNK_IDS_SQL = (
+    "WITH" + word_chunk_ctes(1024, 256) + "\nSELECT doc_id, path, chunk_index, chunked_text, chunk_id FROM chunk_id_rows"
+)
+UNIQUE_CHUNKS_SQL = (
+    "WITH" + word_chunk_ctes(1024, 256)
+    + "\nSELECT chunk_id, chunked_text, sources, CAST(len(sources) AS INTEGER) AS n_sources FROM entries"
+)
+EMBED_TEXT_HASHED_SQL = (
+    "WITH" + sparse_embedding_cte("bsparse", "benchmark", "item_id", "text") + r"""
+SELECT b.item_id, list(CAST(coalesce(s.v, 0) AS FLOAT) ORDER BY g.i) AS embedding
+FROM benchmark b CROSS JOIN range(256) g(i)
+LEFT JOIN bsparse s ON s.item_id = b.item_id AND s.bucket = g.i
+GROUP BY b.item_id"""
+)
+KNN_JOIN_SQL = (
+    "WITH" + word_chunk_ctes(1024, 256) + "," + knn_ctes(4, BENCHMARK_QUESTIONS_SQL)
+    + "\nSELECT question_id, rank, chunk_id, score, chunked_text, sources FROM hits"
+)
+ASSEMBLE_CONTEXT_SQL = (
+    "WITH" + word_chunk_ctes(1024, 256) + "," + knn_ctes(4, BENCHMARK_QUESTIONS_SQL) + "," + CONTEXT_CTES
+    + "\nSELECT question_id, context, labels FROM contexts"
+)
+GENERATE_OFFLINE_SQL = (
+    "WITH" + word_chunk_ctes(1024, 256) + "," + knn_ctes(4, BENCHMARK_QUESTIONS_SQL) + "," + CONTEXT_CTES + ","
+    + answer_ctes(200) + "\nSELECT question_id, answer, citations, status FROM answers"
+)
+ANSWER_BENCHMARK_OVER_DOCUMENTS_SQL = (
+    "WITH" + word_chunk_ctes(128, 32) + "," + knn_ctes(4, BENCHMARK_QUESTIONS_SQL) + "," + CONTEXT_CTES + ","
+    + answer_ctes(200) + "\nSELECT question_id, question, answer, citations, status FROM answers"
+)
+SIMILARITY_SEARCH_SQL = (
+    "WITH" + word_chunk_ctes(1024, 256) + ","
+    + knn_ctes(4, "SELECT CAST(0 AS BIGINT) AS question_id, '" + DEFAULT_QUESTION.replace("'", "''") + "' AS question")
+    + "\nSELECT rank, chunk_id, score, chunked_text, sources FROM hits"
+)
+BENCHMARK_RETRIEVAL_HITS_SQL = (
+    "WITH" + word_chunk_ctes(128, 32) + "," + knn_ctes(4, BENCHMARK_QUESTIONS_SQL) + r""",
+holders AS (
+  SELECT b.item_id, d.path FROM benchmark b JOIN docs d ON length(b.text) > 0 AND contains(d.text, b.text)),
+hit_paths AS (SELECT question_id AS item_id, rank, unnest(sources).path AS path FROM hits),
+best AS (
+  SELECT h.item_id, min(h.rank) AS best_rank FROM hit_paths h
+  WHERE EXISTS (SELECT 1 FROM holders o WHERE o.item_id = h.item_id AND o.path = h.path) GROUP BY h.item_id)
+SELECT n.item_id, n.n_docs, CAST(b.best_rank AS INTEGER) AS best_rank, b.best_rank IS NOT NULL AS hit
+FROM (SELECT item_id, count(DISTINCT path) AS n_docs FROM holders GROUP BY item_id) n
+LEFT JOIN best b USING (item_id)"""
+)

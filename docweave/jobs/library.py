@@ -79,3 +79,23 @@ def label_catalog(chunks: DataFrame) -> DataFrame:
     return chunks.select(
         F.substring_index("path", "/", -1).alias("name"), F.col("chunk_index").cast("string").alias("index")
     ).distinct()
+
+
+# Reference SQL (DuckDB), over the input tables as views of the same names.
+
+PARSE_DOCUMENTS_SQL = r"""
+WITH d AS (SELECT path, modificationTime, length, try(decode(content)) AS text FROM doc_files)
+SELECT path, modificationTime, length,
+       CASE WHEN text IS NOT NULL THEN CAST(len(string_split(text, chr(12))) AS INTEGER) END AS num_pages,
+       coalesce(replace(text, chr(12), chr(10)), '') AS parsed_content,
+       CASE WHEN text IS NOT NULL THEN 'SUCCESS' ELSE 'ERROR: the bytes are not valid UTF-8 text' END AS parser_status
+FROM d"""
+
+PARSE_ERRORS_SQL = (
+    "SELECT path, 'parse' AS stage, parser_status AS status FROM (" + PARSE_DOCUMENTS_SQL + ") WHERE parser_status <> 'SUCCESS'"
+)
+
+PARSED_DOCUMENTS_SQL = (
+    "SELECT path, modificationTime, length, num_pages, parsed_content FROM (" + PARSE_DOCUMENTS_SQL
+    + ") WHERE parser_status = 'SUCCESS'"
+)

@@ -116,3 +116,20 @@ def answer_question_batch_indexed_job(
 
     questions = read_input(spark, data_dir, "questions").select("question_id", "question")
     return answer_and_store(questions, index, DEFAULT_EMBEDDER, f"{work}/answers", retriever=retriever)
+
+
+# Reference SQL (DuckDB), over the input tables as views of the same names.
+
+KNN_JOIN_EMBEDDINGS_SQL = r"""
+WITH v AS (
+  SELECT vec_id, CAST(embedding AS DOUBLE[]) AS e, len(embedding) AS d,
+         list_sum(list_transform(CAST(embedding AS DOUBLE[]), lambda x: x * x)) AS n2
+  FROM embeddings WHERE embedding IS NOT NULL),
+nz AS (SELECT * FROM v WHERE n2 > 0),
+scored AS (
+  SELECT a.vec_id, b.vec_id AS neighbor_id, list_dot_product(a.e, b.e) / sqrt(a.n2 * b.n2) AS score
+  FROM nz a JOIN nz b ON a.d = b.d AND a.vec_id <> b.vec_id),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY vec_id ORDER BY score DESC, neighbor_id) AS INTEGER) AS rank
+  FROM scored)
+SELECT vec_id, rank, neighbor_id, score FROM ranked WHERE rank <= 4"""

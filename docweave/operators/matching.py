@@ -18,7 +18,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docweave.functions.frames import typed_frame
 from docweave.session import ship_package
+from pyspark.sql.types import StructField, StructType
 
 MAX_PASSAGES = 200_000
 MAX_PASSAGE_BYTES = 256 << 20
@@ -45,8 +47,9 @@ def find_passages(
         raise ValueError(f"{sized['n']} passages of {sized['b']} bytes exceed the search limits")
     rows = passages.where(F.length(passage_col) > 0).select(passage_id, passage_col).collect()
     table = [(r[0], r[1]) for r in rows]
-    id_type = passages.schema[passage_id].dataType.simpleString()
-    key_type = docs.schema[doc_key].dataType.simpleString()
+    out_schema = StructType(
+        [StructField(passage_id, passages.schema[passage_id].dataType), StructField(doc_key, docs.schema[doc_key].dataType)]
+    )
     automaton_box: list = []
 
     def automaton():
@@ -78,6 +81,6 @@ def find_passages(
                                 seen.add(pid)
                                 out_ids.append(pid)
                                 out_keys.append(key)
-            yield pd.DataFrame({passage_id: out_ids, doc_key: out_keys})
+            yield typed_frame({passage_id: out_ids, doc_key: out_keys}, out_schema)
 
-    return docs.select(doc_key, text_col).mapInPandas(run, f"{passage_id} {id_type}, {doc_key} {key_type}")
+    return docs.select(doc_key, text_col).mapInPandas(run, out_schema)

@@ -22,6 +22,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from docweave.functions.frames import pandas_dtype
 from docweave.session import ship_package
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
@@ -108,11 +109,6 @@ def _score_block(q_ids, q_vecs, i_ids, i_vecs, i_scope, k: int, exclude_self: bo
     return out_q, out_i, out_s, out_scope
 
 
-def _pandas_dtype(dt) -> str:
-    name = dt.typeName()
-    return {"long": "int64", "integer": "int32", "double": "float64", "float": "float32"}.get(name, "object")
-
-
 def _block_plan(sizes: list[dict], parallelism: int, max_items: int, max_queries: int) -> list[dict]:
     """Number of query and item blocks per group, so every block stays bounded."""
     plan = []
@@ -226,7 +222,7 @@ def topk_join(
     qx = qx.repartition(n_parts, *keys)
     ix = ix.repartition(n_parts, *keys)
 
-    dtypes = {f.name: _pandas_dtype(f.dataType) for f in out_schema.fields}
+    dtypes = {f.name: pandas_dtype(f.dataType) for f in out_schema.fields}
 
     def score(qpdf: pd.DataFrame, ipdf: pd.DataFrame) -> pd.DataFrame:
         if qpdf.empty or ipdf.empty:

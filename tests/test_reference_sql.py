@@ -1,0 +1,63 @@
+"""Jobs against their reference SQL on the small data folder."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from docweave.jobs import answers as A
+from docweave.jobs import changes as C
+from docweave.jobs import documents as D
+from docweave.jobs import library as L
+from docweave.jobs import vectors as V
+from tests.reference import assert_same
+
+DOC_CASES = [
+    ("chunk_by_words", D.chunk_by_words_job, D.CHUNK_BY_WORDS_SQL),
+    ("explode_chunks", D.explode_chunks_job, D.EXPLODE_CHUNKS_SQL),
+    ("chunk_ids", D.chunk_ids_job, D.CHUNK_IDS_SQL),
+    ("unique_chunks", D.unique_chunks_job, D.UNIQUE_CHUNKS_SQL),
+    ("embed_text_hashed", D.embed_text_hashed_job, D.EMBED_TEXT_HASHED_SQL),
+    ("knn_join", D.knn_join_job, D.KNN_JOIN_SQL),
+    ("similarity_search", D.similarity_search_job, D.SIMILARITY_SEARCH_SQL),
+    ("assemble_context", D.assemble_context_job, D.ASSEMBLE_CONTEXT_SQL),
+    ("generate_offline", D.generate_offline_job, D.GENERATE_OFFLINE_SQL),
+    ("answer_benchmark_over_documents", D.answer_benchmark_over_documents_job, D.ANSWER_BENCHMARK_OVER_DOCUMENTS_SQL),
+    ("benchmark_retrieval_hits", D.benchmark_retrieval_hits_job, D.BENCHMARK_RETRIEVAL_HITS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", DOC_CASES, ids=[c[0] for c in DOC_CASES])
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_document_jobs(spark, data_root, name, job, sql, scale):
+    folder = f"{data_root}/{scale}"
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} folder")
+    assert_same(job(spark, folder), folder, sql, ["documents", "benchmark"])
+
+
+
+
+
+
+
+TABLE_CASES = [
+    ("question_table", A.question_table_job, A.QUESTION_TABLE_SQL, ["questions"]),
+    ("merge_answer_attempts", A.merge_answer_attempts_job, A.MERGE_ANSWER_ATTEMPTS_SQL, ["answer_log"]),
+    ("questions_to_retry", A.questions_to_retry_job, A.QUESTIONS_TO_RETRY_SQL, ["questions", "answer_log"]),
+    ("apply_file_changes", C.apply_file_changes_job, C.APPLY_FILE_CHANGES_SQL, ["doc_files", "file_changes"]),
+    ("changed_files", C.changed_files_job, C.CHANGED_FILES_SQL, ["doc_files", "file_changes"]),
+    ("file_change_quarantine", C.file_change_quarantine_job, C.FILE_CHANGE_QUARANTINE_SQL, ["doc_files", "file_changes"]),
+    ("parse_documents", L.parse_documents_job, L.PARSE_DOCUMENTS_SQL, ["doc_files"]),
+    ("parse_errors", L.parse_errors_job, L.PARSE_ERRORS_SQL, ["doc_files"]),
+    ("parsed_documents", L.parsed_documents_job, L.PARSED_DOCUMENTS_SQL, ["doc_files"]),
+    ("knn_join_embeddings", V.knn_join_embeddings_job, V.KNN_JOIN_EMBEDDINGS_SQL, ["embeddings"]),
+]
+
+
+@pytest.mark.parametrize("name,job,sql,tables", TABLE_CASES, ids=[c[0] for c in TABLE_CASES])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_table_jobs(spark, data_root, name, job, sql, tables, scale):
+    folder = f"{data_root}/{scale}"
+    assert_same(job(spark, folder), folder, sql, tables)
