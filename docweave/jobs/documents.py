@@ -172,7 +172,7 @@ def chunk_error_report(staged: DataFrame) -> DataFrame:
     return chunk_error_rows(staged, ("doc_id", "path"))
 
 
-# Reference SQL (DuckDB), over the input tables as views of the same names.
+# Equivalent SQL (DuckDB), over the input tables as views of the same names.
 # Each query restates one job declaratively; tests compare the two.
 
 WORD_PATTERN_SQL = r"'[^ \t\n\x0B\f\r]+'"

@@ -81,7 +81,7 @@ def label_catalog(chunks: DataFrame) -> DataFrame:
     ).distinct()
 
 
-# Reference SQL (DuckDB), over the input tables as views of the same names.
+# Equivalent SQL (DuckDB), over the input tables as views of the same names.
 
 PARSE_DOCUMENTS_SQL = r"""
 WITH d AS (SELECT path, modificationTime, length, try(decode(content)) AS text FROM doc_files)

@@ -118,7 +118,7 @@ def answer_question_batch_indexed_job(
     return answer_and_store(questions, index, DEFAULT_EMBEDDER, f"{work}/answers", retriever=retriever)
 
 
-# Reference SQL (DuckDB), over the input tables as views of the same names.
+# Equivalent SQL (DuckDB), over the input tables as views of the same names.
 
 KNN_JOIN_EMBEDDINGS_SQL = r"""
 WITH v AS (

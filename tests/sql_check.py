@@ -1,4 +1,4 @@
-"""Comparing a job's rows with its reference SQL run by DuckDB."""
+"""Comparing a job's rows with its equivalent SQL run by DuckDB."""
 
 from __future__ import annotations
 

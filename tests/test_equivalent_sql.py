@@ -1,4 +1,4 @@
-"""Jobs against their reference SQL on the small data folder."""
+"""Jobs against their equivalent SQL on the small data folder."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from docweave.jobs import changes as C
 from docweave.jobs import documents as D
 from docweave.jobs import library as L
 from docweave.jobs import vectors as V
-from tests.reference import assert_same
+from tests.sql_check import assert_same
 
 DOC_CASES = [
     ("chunk_by_words", D.chunk_by_words_job, D.CHUNK_BY_WORDS_SQL),
