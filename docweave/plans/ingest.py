@@ -31,6 +31,7 @@ from docweave.operators.chunking import (
     chunk_recursive,
     empty_documents,
     explode_chunks,
+    spread,
 )
 from docweave.operators.parsing import TEXT, parse_documents, parse_errors, parsed_documents
 from docweave.sources.files import require_files
@@ -91,7 +92,9 @@ def ingest(
     same files replaces every stage with the same rows.
     """
     require_files(raw, root)
-    overwrite_table(raw, stage_location(location, "raw"))
+    # A listing stored as a few large row groups arrives in a few partitions;
+    # spread it so that parsing and chunking use every core.
+    overwrite_table(spread(raw, "path"), stage_location(location, "raw"))
     parse_and_chunk(spark.read.parquet(stage_location(location, "raw")), location, settings, extractor)
     return spark.read.parquet(stage_location(location, "chunks"))
 
