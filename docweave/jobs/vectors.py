@@ -18,7 +18,7 @@ from docweave.session import new_work_dir
 CELLS = 16
 EMBEDDING_PROBES = 12
 INDEX_CELLS = 16
-INDEX_PROBES = 8
+INDEX_PROBES = 12
 
 
 def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
