@@ -16,7 +16,6 @@ from docweave.operators.index import unique_chunks
 from docweave.operators.prompting import assemble_context, render_prompt
 from docweave.operators.retrieval import knn_join, knn_join_per_document, similarity_search
 from docweave.plans.answering import answer_questions
-from docweave.operators.chunking import chunk_errors as chunk_error_rows
 from docweave.operators.matching import find_passages
 
 DEFAULT_QUESTION = "Who must approve an exception to this policy?"
@@ -168,10 +167,6 @@ def benchmark_retrieval_hits_job(spark: SparkSession, data_dir: str, k: int = 4)
     )
 
 
-def chunk_error_report(staged: DataFrame) -> DataFrame:
-    return chunk_error_rows(staged, ("doc_id", "path"))
-
-
 # Equivalent SQL (DuckDB), over the input tables as views of the same names.
 # Each query restates one job declaratively; tests compare the two.
 
