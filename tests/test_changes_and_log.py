@@ -20,6 +20,7 @@ def t(day: int, sec: int = 0) -> dt.datetime:
 
 
 def _tables(spark):
+    # A made-up listing and event stream covering each merge rule.
     listing = spark.createDataFrame(
         [
             (R + "a.pdf", t(1), 1, bytearray(b"A")),
@@ -87,6 +88,7 @@ LOG_SCHEMA = (
 
 
 def test_answer_log(spark):
+    # Attempts, answers and citations are made up for the test.
     log = spark.createDataFrame(
         [
             (1, 10, "r1", t(1), "m", "ERROR: timeout", None, 5, None),

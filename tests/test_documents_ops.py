@@ -21,6 +21,7 @@ EMB = HashingEmbedder(256)
 
 
 def test_parse_text_extractor(spark):
+    # Made up for the test, including deliberately invalid UTF-8 byte strings.
     rows = [
         ("one.pdf", b"one\x0ctwo"),
         ("ff.pdf", b"\x0c"),

@@ -18,6 +18,7 @@ EMB = HashingEmbedder(256)
 
 
 def _tree(root: str) -> None:
+    # A made-up landing folder; "s p.pdf" holds deliberately invalid UTF-8.
     files = {
         "a.pdf": b"alpha beta",
         "sub/b.pdf": b"alpha beta\x0cgamma",
