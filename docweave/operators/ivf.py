@@ -28,6 +28,21 @@ def cell_index(index: DataFrame, cells: DataFrame, location: str | None = None,
     return index.sparkSession.read.parquet(location)
 
 
+def _probe_topk(queries, items, cells, k, n_probe, *, query_id, item_id, normalize, exclude_self=False):
+    centres = centre_matrix(cells)
+    probes = queries.select(
+        query_id, "embedding", F.explode(probe_cells_column("embedding", centres, n_probe, normalize)).alias("cell")
+    )
+    # At most one row per cell, so the probed set is known on the driver; a
+    # literal filter on the partition column reads only the probed cells.
+    probed = sorted(int(r[0]) for r in probes.select("cell").distinct().collect())
+    candidates = items.where(F.col("cell").isin(probed))
+    hits = topk_join(
+        probes, candidates, k, query_id=query_id, item_id=item_id, group_cols=["cell"], exclude_self=exclude_self
+    )
+    return hits, probed
+
+
 def probe_topk(
     queries: DataFrame,
     items: DataFrame,
@@ -44,15 +59,11 @@ def probe_topk(
 
     `queries` has query_id and embedding; `items` has item_id, embedding and cell.
     """
-    centres = centre_matrix(cells)
-    probes = queries.select(
-        query_id, "embedding", F.explode(probe_cells_column("embedding", centres, n_probe, normalize)).alias("cell")
-    )
-    probed = probes.select("cell").distinct()
-    candidates = items.join(F.broadcast(probed), "cell", "left_semi")
-    return topk_join(
-        probes, candidates, k, query_id=query_id, item_id=item_id, group_cols=["cell"], exclude_self=exclude_self
+    hits, _ = _probe_topk(
+        queries, items, cells, k, n_probe, query_id=query_id, item_id=item_id, normalize=normalize,
+        exclude_self=exclude_self,
     )
+    return hits
 
 
 def indexed_knn_join(
@@ -68,13 +79,13 @@ def indexed_knn_join(
 ) -> DataFrame:
     """Approximate top k entries per question through the cells of `index` (which has `cell`)."""
     qv = embed_questions(questions, embedder, text_col).withColumnRenamed("_tkey", "_q")
-    by_text = probe_topk(
+    by_text, probed = _probe_topk(
         qv.select("_q", "embedding"), index.select("chunk_id", "embedding", "cell"), cells, k, n_probe,
         query_id="_q", item_id="chunk_id", normalize=normalize,
     )
     keyed = questions.select(F.col(id_col), text_key(F.col(text_col)).alias("_q")).where(F.col("_q").isNotNull())
     hits = keyed.join(by_text, "_q").drop("_q")
-    return attach_chunks(hits, index, questions.count() * k).select(
+    return attach_chunks(hits, index.where(F.col("cell").isin(probed)), questions.count() * k).select(
         id_col, "rank", "chunk_id", "score", "chunked_text", "sources"
     )
 
