@@ -320,3 +320,12 @@ SELECT n.item_id, n.n_docs, CAST(b.best_rank AS INTEGER) AS best_rank, b.best_ra
 FROM (SELECT item_id, count(DISTINCT path) AS n_docs FROM holders GROUP BY item_id) n
 LEFT JOIN best b USING (item_id)"""
 )
+KNN_JOIN_PER_DOCUMENT_SQL = (
+    "WITH" + word_chunk_ctes(1024, 256) + "," + knn_ctes(4, BENCHMARK_QUESTIONS_SQL) + r""",
+per_doc AS (SELECT path, chunk_id, CAST(min(chunk_index) AS INTEGER) AS chunk_index FROM chunk_id_rows GROUP BY ALL),
+doc_ranked AS (
+  SELECT s.question_id, p.path, s.chunk_id, s.score, p.chunk_index,
+         CAST(row_number() OVER (PARTITION BY s.question_id, p.path ORDER BY s.score DESC, s.chunk_id) AS INTEGER) AS rank
+  FROM scored s JOIN per_doc p USING (chunk_id))
+SELECT question_id, path, rank, chunk_id, score, chunk_index FROM doc_ranked WHERE rank <= 4"""
+)

@@ -25,6 +25,7 @@ DOC_CASES = [
     ("generate_offline", D.generate_offline_job, D.GENERATE_OFFLINE_SQL),
     ("answer_benchmark_over_documents", D.answer_benchmark_over_documents_job, D.ANSWER_BENCHMARK_OVER_DOCUMENTS_SQL),
     ("benchmark_retrieval_hits", D.benchmark_retrieval_hits_job, D.BENCHMARK_RETRIEVAL_HITS_SQL),
+    ("knn_join_per_document", D.knn_join_per_document_job, D.KNN_JOIN_PER_DOCUMENT_SQL),
 ]
 
 
