@@ -329,3 +329,15 @@ doc_ranked AS (
   FROM scored s JOIN per_doc p USING (chunk_id))
 SELECT question_id, path, rank, chunk_id, score, chunk_index FROM doc_ranked WHERE rank <= 4"""
 )
+ANSWER_CONVERSATION_QUESTIONS_SQL = (
+    "WITH" + word_chunk_ctes(1024, 256) + ","
+    + knn_ctes(
+        4,
+        "SELECT DISTINCT coalesce(md5(text), 'null') AS question_id, text AS question "
+        "FROM conversations WHERE role = 'user'",
+    )
+    + "," + CONTEXT_CTES + "," + answer_ctes(200) + r"""
+SELECT c.conv_id, c.turn, a.answer, a.citations, a.status
+FROM conversations c JOIN answers a ON coalesce(md5(c.text), 'null') = a.question_id
+WHERE c.role = 'user'"""
+)

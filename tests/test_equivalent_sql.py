@@ -26,6 +26,7 @@ DOC_CASES = [
     ("answer_benchmark_over_documents", D.answer_benchmark_over_documents_job, D.ANSWER_BENCHMARK_OVER_DOCUMENTS_SQL),
     ("benchmark_retrieval_hits", D.benchmark_retrieval_hits_job, D.BENCHMARK_RETRIEVAL_HITS_SQL),
     ("knn_join_per_document", D.knn_join_per_document_job, D.KNN_JOIN_PER_DOCUMENT_SQL),
+    ("answer_conversation_questions", D.answer_conversation_questions_job, D.ANSWER_CONVERSATION_QUESTIONS_SQL),
 ]
 
 
@@ -35,7 +36,7 @@ def test_document_jobs(spark, data_root, name, job, sql, scale):
     folder = f"{data_root}/{scale}"
     if not os.path.isdir(folder):
         pytest.skip(f"no {scale} folder")
-    assert_same(job(spark, folder), folder, sql, ["documents", "benchmark"])
+    assert_same(job(spark, folder), folder, sql, ["documents", "benchmark", "conversations"])
 
 
 
