@@ -205,3 +205,14 @@ def test_assemble_context_orders_by_rank(spark):
     assert got[1]["context"] == "[a.txt-0] first\n[b.txt-3] second"
     assert got[1]["labels"] == ["a.txt-0", "b.txt-3"]
     assert (got[2]["context"], got[2]["labels"]) == ("", [])
+
+
+def test_single_question_equals_batch_row(spark):
+    from docweave.plans.answering import answer_question
+
+    _, index = _library(spark)
+    for q, n in [("alpha beta", 2), ("gamma", 2), ("", 0), (None, 0)]:
+        one = answer_question(spark, q, index, EMB).collect()
+        batch = answer_questions(question_table(spark, [q]).drop("valid"), index, EMB, n_tasks=1).collect()
+        assert len(one) == 1 and tuple(one[0])[:5] == tuple(batch[0])
+        assert one[0]["hits"] == n
