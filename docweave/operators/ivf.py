@@ -30,6 +30,8 @@ def cell_index(index: DataFrame, cells: DataFrame, location: str | None = None,
 
 def _probe_topk(queries, items, cells, k, n_probe, *, query_id, item_id, normalize, exclude_self=False):
     centres = centre_matrix(cells)
+    # Only vectors as long as the centres can be placed in a cell.
+    queries = queries.where(F.col("embedding").isNotNull() & (F.size("embedding") == int(centres.shape[1])))
     probes = queries.select(
         query_id, "embedding", F.explode(probe_cells_column("embedding", centres, n_probe, normalize)).alias("cell")
     )

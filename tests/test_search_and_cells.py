@@ -117,3 +117,13 @@ def test_probing_every_cell_is_exact(spark):
         return sorted((r["qid"], r["rank"], r["iid"]) for r in df.collect())
 
     assert key(approx) == key(exact)
+
+
+def test_probing_skips_vectors_of_another_length(spark):
+    rows = [(j, [float(j % 3), 1.0, float(j % 5)]) for j in range(30)] + [(100, [1.0, 2.0]), (101, None)]
+    df = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    cells = train_cells(df, n_cells=3)
+    items = df.join(assign_cells(df, cells).select("vec_id", "cell"), "vec_id").withColumnRenamed("vec_id", "iid")
+    got = probe_topk(df.withColumnRenamed("vec_id", "qid"), items, cells, 2, 3, query_id="qid", item_id="iid", normalize=False)
+    qids = {r["qid"] for r in got.collect()}
+    assert 100 not in qids and 101 not in qids and len(qids) == 30
