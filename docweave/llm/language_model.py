@@ -19,6 +19,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,8 @@ HIDDEN = 32
 WINDOW = 32
 # Documents, about, on which the network is fitted.
 SAMPLE_DOCS = 1500
+# Texts that one task scores at a time.
+SIDE_BY_SIDE = 2000
 # Most frequent words whose counts every task holds; other words' counts are joined.
 COMMON_WORDS = 100_000
 
@@ -83,7 +86,14 @@ class Vocabulary:
 def build_vocabulary(counts: DataFrame) -> Vocabulary:
     """Gather the common words and the totals of all words from a table of counts."""
     ending = F.crc32(F.right("word", F.lit(2)).cast("binary")) % ENDING_CLASSES
-    top = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()
+    # The least count that no more than COMMON_WORDS words reach; only those words leave their tasks.
+    least, reached = 1 << 62, 0
+    for row in counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).toLocalIterator():
+        reached += row["words"]
+        if reached > COMMON_WORDS:
+            break
+        least = row["n"]
+    top = sorted(counts.where(F.col("n") >= least).collect(), key=lambda row: (-row["n"], row["word"]))
     common = {row["word"].encode(): row["n"] for row in top}
     common.setdefault(END, 0)
     head = [END, *(w for w in common if w != END)][: HEAD_CLASSES * CLASS_WORDS]
@@ -219,19 +229,26 @@ class GatedNetwork:
     def text_chances(self, texts: list[np.ndarray]) -> np.ndarray:
         """Natural log-probability of each whole text, states carried over all its windows."""
         order = np.argsort([-len(t) for t in texts], kind="stable")
-        ids, targets = padded([texts[k] for k in order])
+        texts = [texts[k] for k in order]
+        lengths = np.array([len(t) for t in texts])
         found, state = np.zeros(len(texts)), np.zeros((len(texts), HIDDEN), np.float32)
-        lengths = np.array([len(texts[k]) for k in order])
-        for start in range(0, len(ids), WINDOW):
-            states, goals, rows = [], [], []
-            for k in range(start, min(start + WINDOW, len(ids))):
-                # Texts are in order of length, so those that go on are the first ones.
-                n = int(np.searchsorted(-lengths, -k, side="left"))
-                state = self.advance(ids[k, :n], state[:n])[0]
+        last = np.zeros(len(texts), np.int32)
+        for start in range(0, lengths[0], WINDOW):
+            # Texts are in order of length, so those that go on are always the first ones.
+            active = int(np.searchsorted(-lengths, -start, side="left"))
+            goals = np.zeros((WINDOW, active), np.int32)
+            for k in range(active):
+                part = texts[k][start : start + WINDOW]
+                goals[: len(part), k] = part
+            states, targets, rows = [], [], []
+            for k in range(min(WINDOW, lengths[0] - start)):
+                n = int(np.searchsorted(-lengths, -(start + k), side="left"))
+                state = self.advance(last[:n], state[:n])[0]
+                last = goals[k, :n]
                 states.append(state)
-                goals.append(targets[k, :n])
+                targets.append(last)
                 rows.append(np.arange(n))
-            chances = self.log_chances(np.concatenate(states), np.concatenate(goals))
+            chances = self.log_chances(np.concatenate(states), np.concatenate(targets))
             found += np.bincount(np.concatenate(rows), chances, len(texts))
         result = np.empty(len(texts))
         result[order] = found
@@ -287,23 +304,22 @@ def score_texts(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, netw
         logs = {word: float(np.log10(n + 1)) for word, n in common.items()}
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
+            for start in range(0, batch.num_rows, SIDE_BY_SIDE):
+                part = batch.slice(start, SIDE_BY_SIDE)
                 texts = [text_tokens(text) for text in text_bytes(part["text"])]
                 ids = [vocabulary.encode(words) for words in texts]
                 scores, found = network.text_chances(ids) / np.log(10), []
                 for doc_id, words, own, score in zip(part["doc_id"].to_pylist(), texts, ids, scores, strict=True):
-                    values = [logs.get(word) for word in words]
-                    rare = Counter(word for word, value in zip(words, values, strict=True) if value is None)
-                    n_rare = rare.total()
-                    log_counts = sum(v for v in values if v is not None)
+                    values = np.fromiter(map(logs.get, words, repeat(-1.0)), np.float64, len(words))
+                    unknown, outside = values < 0, own >= heads
+                    rare = Counter(words[k] for k in np.flatnonzero(unknown).tolist())
+                    values[unknown] = 0
                     # Words outside the head still need their share within their class.
-                    other = own[own >= heads] - heads
-                    outside = sum(v for v, k in zip(values, own.tolist(), strict=True) if k >= heads and v is not None)
-                    score += outside - vocabulary.ending_total[other].sum()
-                    known = len(words) - n_rare - (words.count(END) if not common[END] else 0)
+                    score += values[outside].sum() - vocabulary.ending_total[own[outside] - heads].sum()
+                    known = len(words) - rare.total() - (0 if common[END] else 1)
                     row += 1
-                    found.append((row, doc_id, len(words), known, log_counts, score, [(w.decode(), n) for w, n in rare.items()]))
+                    counted = [(word.decode(), n) for word, n in rare.items()]
+                    found.append((row, doc_id, len(words), known, values.sum(), score, counted))
                 columns = zip(*found, strict=True)
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
