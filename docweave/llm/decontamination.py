@@ -83,7 +83,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     Gives per text: `key` (its MD5), `ranges` (hit words as `first` and `last`
     place counted from 0, in order, not overlapping), `n_hit` and `items` (ids
     of the items found, as sorted strings). Repeated texts are scanned once.
-    Null texts, and items without words, match nothing; items may repeat.
+    Null texts, and items without words, match nothing. Items may repeat; one
+    without an id is found but not named.
     """
     known = saved(benchmark_windows(benchmark, window_words), "benchmark-windows")
     sizes = sorted(row["size"] for row in known.select("size").distinct().collect())
@@ -105,7 +106,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     )
     items = hits.select("key", F.explode("items").alias("item")).distinct()
     items = items.groupBy("key").agg(F.sort_array(F.collect_list("item")).alias("items"))
-    return ranges.join(items, "key")
+    found = F.coalesce("items", F.array().cast("array<string>")).alias("items")
+    return ranges.join(items, "key", "left").select("key", "ranges", "n_hit", found)
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
