@@ -17,7 +17,7 @@ from docweave.plans.answering import answer_and_store, answer_question
 from docweave.session import new_work_dir
 from docweave.sources.tables import overwrite_table
 
-DEFAULT_QUESTION = "What are the responsibilities of the Director of Operations?"
+DEFAULT_QUESTION = "Which gifts may be accepted under the code of conduct?"
 ANSWER_TASKS = 8
 
 

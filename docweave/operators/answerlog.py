@@ -73,8 +73,9 @@ def questions_to_retry(questions: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def logged_citations(answer) -> "F.Column":
-    """Distinct texts between '[' and the next ']', in order of first appearance."""
-    return F.array_distinct(F.regexp_extract_all(answer, F.lit(r"\[([^\]]*)\]"), 1))
+    """Distinct texts between '[' and the next ']', in order of first appearance; none in a null answer."""
+    found = F.array_distinct(F.regexp_extract_all(answer, F.lit(r"\[([^\]]*)\]"), 1))
+    return F.coalesce(found, F.array().cast("array<string>"))
 
 
 def citation_rows(log: DataFrame) -> DataFrame:

@@ -79,54 +79,71 @@ class HashingEmbedder:
 class OnnxEmbedder:
     """Sentence embeddings from an ONNX model file, with a `tokenizers` tokenizer.
 
-    The model takes `input_ids` and `attention_mask` and returns token
-    embeddings, which are mean-pooled over the mask. Both files are loaded
-    once per Python worker; the embedder checks that they exist on the driver.
+    The model takes `input_ids` and `attention_mask` and returns one vector per
+    text, or one per token, which are averaged. Whole texts are embedded: with
+    `max_length`, the model's limit, longer ones go in parts of that many
+    tokens, and the parts' vectors are averaged by their token counts. The
+    model is loaded once per task.
     """
 
-    def __init__(self, model_path: str, tokenizer_path: str, dim: int, max_length: int = 512, batch_size: int = 32):
-        import os
+    def __init__(self, model: bytes, tokenizer: str, dim: int, max_length: int | None = None, batch_size: int = 32):
+        import hashlib
 
-        for p in (model_path, tokenizer_path):
-            if not os.path.exists(p):
-                raise FileNotFoundError(p)
-        self.model_path, self.tokenizer_path = model_path, tokenizer_path
+        self.model, self.tokenizer = model, tokenizer
         self.dim, self.max_length, self.batch_size = dim, max_length, batch_size
-        self.id = f"onnx:{os.path.basename(model_path)}:{dim}"
-        self._session = None
-        self._tokenizer = None
+        self.id = f"onnx:{hashlib.sha256(model + tokenizer.encode()).hexdigest()[:16]}:{dim}"
+        self._loaded = None
+
+    @classmethod
+    def from_files(cls, model_path: str, tokenizer_path: str, dim: int, **options) -> OnnxEmbedder:
+        """Read both files where the job starts; tasks get their content and need no copies."""
+        from pathlib import Path
+
+        return cls(Path(model_path).read_bytes(), Path(tokenizer_path).read_text(encoding="utf-8"), dim, **options)
 
     def _load(self):
-        if self._session is None:
+        if self._loaded is None:
             import onnxruntime as ort
             from tokenizers import Tokenizer
 
-            self._session = ort.InferenceSession(self.model_path, providers=["CPUExecutionProvider"])
-            tok = Tokenizer.from_file(self.tokenizer_path)
-            tok.enable_truncation(self.max_length)
-            tok.enable_padding()
-            self._tokenizer = tok
-        return self._session, self._tokenizer
+            options = ort.SessionOptions()
+            options.intra_op_num_threads = 1
+            session = ort.InferenceSession(self.model, options, providers=["CPUExecutionProvider"])
+            tokenizer = Tokenizer.from_str(self.tokenizer)
+            # Files often store a length limit, which would cut the texts.
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+            self._loaded = session, tokenizer
+        return self._loaded
 
     def embed(self, texts: Sequence[str | None]) -> np.ndarray:
         session, tok = self._load()
         out = np.zeros((len(texts), self.dim), dtype=np.float32)
-        idx = [i for i, t in enumerate(texts) if t]
-        for start in range(0, len(idx), self.batch_size):
-            part = idx[start : start + self.batch_size]
-            enc = tok.encode_batch([texts[i] for i in part])
-            ids = np.array([e.ids for e in enc], dtype=np.int64)
-            mask = np.array([e.attention_mask for e in enc], dtype=np.int64)
-            tokens = session.run(None, {"input_ids": ids, "attention_mask": mask})[0]
-            pooled = (tokens * mask[..., None]).sum(1) / np.maximum(mask.sum(1, keepdims=True), 1)
-            out[part] = pooled[:, : self.dim]
-        return out
+        rows = [i for i, t in enumerate(texts) if t]
+        parts = []
+        for i, encoding in zip(rows, tok.encode_batch([texts[i] for i in rows])):
+            step = self.max_length or max(len(encoding.ids), 1)
+            parts += [(i, encoding.ids[k : k + step]) for k in range(0, len(encoding.ids), step)]
+        # Parts of like length share a batch, so that little of it is padding.
+        parts.sort(key=lambda part: len(part[1]))
+        total = np.zeros(len(texts))
+        for start in range(0, len(parts), self.batch_size):
+            batch = parts[start : start + self.batch_size]
+            ids = np.zeros((len(batch), len(batch[-1][1])), dtype=np.int64)
+            mask = np.zeros_like(ids)
+            for row, (_, part) in enumerate(batch):
+                ids[row, : len(part)] = part
+                mask[row, : len(part)] = 1
+            vectors = session.run(None, {"input_ids": ids, "attention_mask": mask})[0]
+            if vectors.ndim == 3:
+                vectors = (vectors * mask[..., None]).sum(1) / np.maximum(mask.sum(1, keepdims=True), 1)
+            for (i, part), vector in zip(batch, vectors):
+                out[i] += vector[: self.dim] * len(part)
+                total[i] += len(part)
+        return out / np.maximum(total, 1)[:, None].astype(np.float32)
 
     def __getstate__(self):
-        state = dict(self.__dict__)
-        state["_session"] = None
-        state["_tokenizer"] = None
-        return state
+        return {**self.__dict__, "_loaded": None}
 
 
 def embedding_column(text: Column, embedder) -> Column:

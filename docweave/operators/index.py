@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docweave.operators.embedding import embed_text
-from docweave.sources.tables import table_exists
+from docweave.sources.tables import append_missing, table_exists
 
 INDEX_COLUMNS = ["chunk_id", "chunked_text", "sources", "embedding", "embedder_id"]
 CHANGE_IDENTITY = ["path", "chunk_index", "chunk_id"]
@@ -58,7 +58,7 @@ def build_index(chunks: DataFrame, embedder, location: str) -> DataFrame:
     """Build the index at `location` from a chunk table, unless one is already there."""
     spark = chunks.sparkSession
     if not table_exists(spark, location):
-        index_entries(chunks, embedder).write.mode("errorifexists").parquet(location)
+        append_missing(index_entries(chunks, embedder), location, "chunk_id")
     return spark.read.parquet(location)
 
 

@@ -17,17 +17,14 @@ from pyspark.sql import functions as F
 
 from docweave.functions.text import has_visible_text, source_label
 
-DEFAULT_TEMPLATE = (
-    "You help employees with questions about company policies and roles.\n"
-    "Answer only from the context below. After every fact you use, cite its source label "
-    "in square brackets, for example [travel_policy.pdf-3].\n"
-    "If the context does not hold the answer, say that you do not know.\n"
-    "\n"
-    "Context:\n"
-    "{context}\n"
-    "\n"
-    "Question: {question}\n"
-)
+DEFAULT_TEMPLATE = """Passages, each behind its bracketed label:
+{context}
+
+Question: {question}
+
+Use nothing but these passages. Put the label of a passage, brackets included, behind each
+statement that rests on it. When no passage holds an answer, reply: not found.
+"""
 
 
 def question_table(

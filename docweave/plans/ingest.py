@@ -35,7 +35,7 @@ from docweave.operators.chunking import (
 )
 from docweave.operators.parsing import TEXT, parse_documents, parse_errors, parsed_documents
 from docweave.sources.files import require_files
-from docweave.sources.tables import overwrite_table
+from docweave.sources.tables import create_table, overwrite_table, read_table
 
 STAGES = ("files", "parse_errors", "parsed", "chunk_errors", "chunks", "no_chunks")
 
@@ -54,17 +54,16 @@ def stage_location(location: str, stage: str) -> str:
     return f"{location.rstrip('/')}/{stage}"
 
 
-def parse_and_chunk(raw: DataFrame, location: str, settings: ChunkSettings, extractor=TEXT) -> None:
-    """Parse and chunk `raw`, writing parse_stage, parsed, chunk_stage, chunks and errors."""
-    spark = raw.sparkSession
+def parse_and_chunk(
+    raw: DataFrame, location: str, settings: ChunkSettings, extractor=TEXT, names: dict[str, str] | None = None
+) -> None:
+    """Parse, chunk and set failures aside, each stage from the saved table before it."""
 
-    def loc(stage: str) -> str:
-        return stage_location(location, stage)
+    def save(rows: DataFrame, stage: str) -> DataFrame:
+        return _save_stage(rows, location, stage, names)
 
-    overwrite_table(parse_documents(raw, extractor), loc("parse_stage"))
-    staged = spark.read.parquet(loc("parse_stage"))
-    overwrite_table(parsed_documents(staged), loc("parsed"))
-    parsed = spark.read.parquet(loc("parsed"))
+    staged = save(parse_documents(raw, extractor), "parse_stage")
+    parsed = save(parsed_documents(staged), "parsed")
     chunked = chunk_recursive(
         parsed.select("path", "parsed_content"),
         size=settings.size,
@@ -72,10 +71,17 @@ def parse_and_chunk(raw: DataFrame, location: str, settings: ChunkSettings, extr
         length=settings.length_fn(),
         spread_key="path",
     )
-    overwrite_table(chunked, loc("chunk_stage"))
-    chunk_stage = spark.read.parquet(loc("chunk_stage"))
-    overwrite_table(chunk_ids(explode_chunks(chunk_stage)), loc("chunks"))
-    overwrite_table(parse_errors(staged).unionByName(chunk_errors(chunk_stage)), loc("errors"))
+    chunk_stage = save(chunked, "chunk_stage")
+    save(chunk_ids(explode_chunks(chunk_stage)), "chunks")
+    save(parse_errors(staged).unionByName(chunk_errors(chunk_stage)), "errors")
+
+
+def _save_stage(rows: DataFrame, location: str, stage: str, names: dict[str, str] | None) -> DataFrame:
+    name, place = (names or {}).get(stage), stage_location(location, stage)
+    if name:
+        create_table(rows.sparkSession, name, rows.schema, place)
+    overwrite_table(rows, place, name)
+    return read_table(rows.sparkSession, name or place)
 
 
 def ingest(
@@ -85,18 +91,28 @@ def ingest(
     settings: ChunkSettings = ChunkSettings(),
     extractor=TEXT,
     root: str = "the scanned folder",
+    names: dict[str, str] | None = None,
 ) -> DataFrame:
     """Run the ingest and return the saved chunk table.
 
     `raw` comes from `scan_files` or `listing_files`. Running again over the
-    same files replaces every stage with the same rows.
+    same files replaces every stage with the same rows. `names` gives stages
+    (raw, parsed, chunks, ...) a catalog name; new rows and columns replace
+    those of an earlier table of that name.
     """
     require_files(raw, root)
     # A listing stored as a few large row groups arrives in a few partitions;
     # spread it so that parsing and chunking use every core.
-    overwrite_table(spread(raw, "path"), stage_location(location, "raw"))
-    parse_and_chunk(spark.read.parquet(stage_location(location, "raw")), location, settings, extractor)
-    return spark.read.parquet(stage_location(location, "chunks"))
+    saved = _save_stage(spread(raw, "path"), location, "raw", names)
+    parse_and_chunk(saved, location, settings, extractor, names)
+    return read_stage(spark, location, "chunks")
+
+
+def trace_files(raw: DataFrame, parsed: DataFrame, chunks: DataFrame) -> DataFrame:
+    """How far every scanned file came: path, num_pages (null if not parsed), n_chunks."""
+    counts = chunks.groupBy("path").agg(F.count("*").alias("n_chunks"))
+    found = raw.select("path").join(parsed.select("path", "num_pages"), "path", "left").join(counts, "path", "left")
+    return found.select("path", "num_pages", F.coalesce("n_chunks", F.lit(0)).cast("bigint").alias("n_chunks"))
 
 
 def read_stage(spark: SparkSession, location: str, stage: str) -> DataFrame:

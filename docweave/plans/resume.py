@@ -7,6 +7,8 @@ run after full success calls the model for nothing.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,7 +50,8 @@ def resume_answer_batch(
     model_name = getattr(model, "name", "offline-first-line")
     answers = answer_questions(todo, index, embedder, model, **options)
     attempts = answers.select(
-        F.xxhash64(F.lit(run_id), "question_id").alias("attempt_id"),
+        # A run may be resumed under its old name, so its start is part of the id.
+        F.xxhash64(F.lit(run_id), F.lit(time.time_ns()), "question_id").alias("attempt_id"),
         "question_id",
         F.lit(run_id).alias("run_id"),
         F.current_timestamp().alias("attempted_at"),

@@ -54,6 +54,12 @@ def path_exists(spark: SparkSession, location: str) -> bool:
     return bool(fs.exists(path))
 
 
+def any_file(spark: SparkSession, pattern: str) -> bool:
+    """Whether a file matches a path pattern."""
+    fs, path = _fs_and_path(spark, pattern)
+    return bool(fs.globStatus(path))
+
+
 def list_dirs(spark: SparkSession, location: str) -> list[str]:
     """Names of the folders directly below `location` (empty when it is missing)."""
     fs, path = _fs_and_path(spark, location)
@@ -62,7 +68,7 @@ def list_dirs(spark: SparkSession, location: str) -> list[str]:
     return [str(s.getPath().getName()) for s in fs.listStatus(path) if s.isDirectory()]
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession | None = None) -> None:
@@ -79,9 +85,9 @@ def ship_package(spark: SparkSession | None = None) -> None:
     if spark is None:
         return
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
-    _SHIPPED.add(id(sc))
+    _SHIPPED.add(sc.applicationId)
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     if "site-packages" in pkg_dir or "dist-packages" in pkg_dir:
         return

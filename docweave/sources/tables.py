@@ -13,7 +13,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from docweave.session import list_dirs, path_exists
+from docweave.session import any_file, list_dirs, path_exists
 
 _SAFE_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_.]*$")
 
@@ -32,11 +32,6 @@ def create_table(spark: SparkSession, name: str, schema: StructType, location: s
     )
 
 
-def drop_table(spark: SparkSession, name: str) -> None:
-    """Forget a table in the catalog; its files stay where they are."""
-    spark.sql(f"DROP TABLE IF EXISTS {_check_name(name)}")
-
-
 def overwrite_table(df: DataFrame, location: str, name: str | None = None) -> None:
     """Replace the rows and the schema of the stage table at `location`.
 
@@ -50,8 +45,17 @@ def overwrite_table(df: DataFrame, location: str, name: str | None = None) -> No
         writer.save()
 
 
-def append_table(df: DataFrame, location: str) -> None:
-    df.write.mode("append").format("parquet").save(location)
+def append_missing(df: DataFrame, location: str, key: str) -> DataFrame:
+    """Append the rows whose `key` is not stored at `location` yet; return the table.
+
+    Whatever a failed run left there, the next run adds just what is missing.
+    """
+    spark = df.sparkSession
+    if has_data(spark, location):
+        stored = spark.read.schema(df.schema).parquet(location).select(key)
+        df = df.join(stored, key, "left_anti").select(*df.columns)
+    df.write.mode("append").parquet(location)
+    return spark.read.parquet(location)
 
 
 def read_table(spark: SparkSession, location_or_name: str) -> DataFrame:
@@ -61,6 +65,11 @@ def read_table(spark: SparkSession, location_or_name: str) -> DataFrame:
     return spark.read.parquet(location_or_name)
 
 
+def has_data(spark: SparkSession, location: str) -> bool:
+    """True when data files are stored at `location`, also those of a run that failed while committing."""
+    return any_file(spark, f"{location.rstrip('/')}/part-*")
+
+
 def table_exists(spark: SparkSession, location: str) -> bool:
     """True when a committed Parquet table is stored at `location`."""
     return path_exists(spark, f"{location.rstrip('/')}/_SUCCESS")

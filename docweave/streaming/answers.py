@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from docweave.plans.answering import answer_and_store
+from docweave.streaming.ingest import ANY_AGE
 
 QUESTION_SCHEMA = "question_id bigint, batch string, asked_by string, asked_at timestamp, question string"
 
 
 def question_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Questions read as a stream from Parquet files at `path` (a folder or a glob)."""
-    reader = spark.readStream.schema(QUESTION_SCHEMA)
+    reader = spark.readStream.schema(QUESTION_SCHEMA).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(path)
