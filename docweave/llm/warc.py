@@ -176,7 +176,10 @@ def archived_pages(found: DataFrame) -> DataFrame:
     """Per capture: page_id, payload_bytes, payload_digest, record_type, refers_to (page_id of the full response)."""
     page = F.col("metadata")["page-id"].cast("long")
     rows = found.select("record_id", page.alias("page_id"), "response.*")
-    originals = rows.where("type = 'response'").select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("original"))
+    # A response refers to itself here, so that no large group of rows shares a missing key.
+    rows = rows.withColumn("refers_to", F.coalesce("refers_to", "record_id"))
+    originals = rows.where("type = 'response'").select("refers_to", F.col("page_id").alias("original"))
+    original = F.when(F.col("type") == "revisit", F.col("original")).alias("refers_to")
     return rows.join(originals, "refers_to", "left").select(
-        "page_id", "payload_bytes", "payload_digest", F.col("type").alias("record_type"), F.col("original").alias("refers_to")
+        "page_id", "payload_bytes", "payload_digest", F.col("type").alias("record_type"), original
     )
