@@ -75,7 +75,7 @@ class Vocabulary:
     def encode(self, words: list[bytes]) -> np.ndarray:
         """Head words by rank; other words after them, by class."""
         ids, n = self.ids, HEAD_CLASSES * CLASS_WORDS
-        if len(ids) > 3_000_000:
+        if len(ids) > 300_000:
             self.__post_init__()
             ids = self.ids
         for word in set(words).difference(ids):
