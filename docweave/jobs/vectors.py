@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,7 +37,7 @@ def assign_index_cells_job(spark: SparkSession, data_dir: str, n_cells: int = CE
 
 
 def _comparable(vectors: DataFrame) -> DataFrame:
-    return vectors.where(F.col("embedding").isNotNull()).withColumn("dim", F.size("embedding"))
+    return vectors.where(F.size("embedding") > 0).withColumn("dim", F.size("embedding"))
 
 
 def knn_join_embeddings_job(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
@@ -49,13 +51,23 @@ def indexed_knn_join_embeddings_job(
     spark: SparkSession, data_dir: str, k: int = 4, n_cells: int = CELLS, n_probe: int = EMBEDDING_PROBES
 ) -> DataFrame:
     """Approximate neighbours, scoring only the vectors of each query's nearest cells."""
-    v = _comparable(_vectors(spark, data_dir))
-    cells = train_cells(v, n_cells, 20)
-    items = v.join(assign_cells(v, cells).select("vec_id", "cell"), "vec_id").withColumnRenamed("vec_id", "neighbor_id")
-    return probe_topk(
-        v.select("vec_id", "embedding"), items.select("neighbor_id", "embedding", "cell"), cells, k, n_probe,
-        query_id="vec_id", item_id="neighbor_id", normalize=False, exclude_self=True,
-    )
+    return indexed_neighbours(_vectors(spark, data_dir), k, n_cells, n_probe)
+
+
+def indexed_neighbours(vectors: DataFrame, k: int, n_cells: int, n_probe: int) -> DataFrame:
+    """vec_id, rank, neighbor_id, score: neighbours of equal length, found through cells learned for each length."""
+    comparable = _comparable(vectors)
+    lengths = sorted(r["dim"] for r in comparable.select("dim").distinct().collect())
+
+    def of_length(length: int) -> DataFrame:
+        v = comparable.where(F.col("dim") == length).select("vec_id", "embedding")
+        cells = train_cells(v, n_cells, 20)
+        items = v.join(assign_cells(v, cells).select("vec_id", "cell"), "vec_id").withColumnRenamed("vec_id", "neighbor_id")
+        return probe_topk(
+            v, items, cells, k, n_probe, query_id="vec_id", item_id="neighbor_id", normalize=False, exclude_self=True
+        )
+
+    return reduce(DataFrame.unionByName, [of_length(n) for n in lengths or [1]])
 
 
 def _document_cells(spark: SparkSession, data_dir: str, n_cells: int):

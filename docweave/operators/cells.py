@@ -14,14 +14,15 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 from docweave.session import ship_package
 
-MAX_CELLS = 65_536
+# Numbers in one work array of a task (32 MB in double precision).
+TILE_NUMBERS = 1 << 22
 
 
 def _matrix(values) -> np.ndarray:
@@ -34,27 +35,39 @@ def _normalized(m: np.ndarray) -> np.ndarray:
     return m / n[:, None]
 
 
-def nearest(vectors: np.ndarray, centres: np.ndarray, block: int = 4096) -> tuple[np.ndarray, np.ndarray]:
-    """Index of the nearest centre per row (ties to the lower index) and its squared distance."""
-    cells = np.empty(vectors.shape[0], dtype=np.int64)
-    dist = np.empty(vectors.shape[0], dtype=np.float64)
-    for s in range(0, vectors.shape[0], block):
-        diff = vectors[s : s + block, None, :] - centres[None, :, :]
-        d = np.einsum("ijk,ijk->ij", diff, diff)
-        c = np.argmin(d, axis=1)
-        cells[s : s + block] = c
-        dist[s : s + block] = d[np.arange(d.shape[0]), c]
+def nearest_centres(vectors: np.ndarray, centres: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n nearest centres of each row, nearest first (ties to the lower index), and their squared distances.
+
+    A matrix product finds the centres that may be among the nearest; only
+    those are measured exactly. Tiles keep the memory the same for any number
+    of centres.
+    """
+    n = min(n, centres.shape[0])
+    cells = np.zeros((vectors.shape[0], n), dtype=np.int64)
+    dist = np.zeros((vectors.shape[0], n), dtype=np.float64)
+    centre_norm = np.einsum("ij,ij->i", centres, centres)
+    tile = max(1, TILE_NUMBERS // max(1, centres.shape[0]))
+    step = max(1, TILE_NUMBERS // max(1, centres.shape[1]))
+    for s in range(0, vectors.shape[0], tile):
+        v = vectors[s : s + tile]
+        norm = np.einsum("ij,ij->i", v, v)
+        rough = np.nan_to_num(norm[:, None] - 2 * (v @ centres.T) + centre_norm, nan=np.inf, posinf=np.inf)
+        limit = np.partition(rough, n - 1, axis=1)[:, n - 1] + 1e-9 * (norm + centre_norm.max())
+        rows, near = np.nonzero(rough <= np.nan_to_num(limit, nan=np.inf, posinf=np.inf)[:, None])
+        exact = np.concatenate(
+            [((v[rows[p : p + step]] - centres[near[p : p + step]]) ** 2).sum(axis=1) for p in range(0, len(rows), step)]
+        )
+        order = np.lexsort((near, exact, rows))
+        picked = order[np.searchsorted(rows, np.arange(len(v)))[:, None] + np.arange(n)]
+        cells[s : s + tile] = near[picked]
+        dist[s : s + tile] = exact[picked]
     return cells, dist
 
 
-def probe_order(vectors: np.ndarray, centres: np.ndarray, n_probe: int) -> np.ndarray:
-    """The n_probe nearest centres of each row, nearest first (ties to the lower index)."""
-    out = np.empty((vectors.shape[0], min(n_probe, centres.shape[0])), dtype=np.int64)
-    for s in range(0, vectors.shape[0], 4096):
-        diff = vectors[s : s + 4096, None, :] - centres[None, :, :]
-        d = np.einsum("ijk,ijk->ij", diff, diff)
-        out[s : s + 4096] = np.argsort(d, axis=1, kind="stable")[:, : out.shape[1]]
-    return out
+def nearest(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index of the nearest centre per row (ties to the lower index) and its squared distance."""
+    cells, dist = nearest_centres(vectors, centres, 1)
+    return cells[:, 0], dist[:, 0]
 
 
 def most_common_length(vectors: DataFrame, vec_col: str = "embedding") -> int | None:
@@ -105,8 +118,8 @@ def train_cells(
     vectors by direction, which suits cosine search.
     """
     spark = vectors.sparkSession
-    if not 1 <= n_cells <= MAX_CELLS:
-        raise ValueError(f"n_cells must be within 1..{MAX_CELLS}")
+    if n_cells < 1:
+        raise ValueError("n_cells must be at least 1")
     dim = most_common_length(vectors, vec_col)
     out_schema = "cell int, centroid array<double>, size bigint"
     if dim is None:
@@ -141,8 +154,8 @@ def train_cells(
 def _round_partials(data: DataFrame, centres: np.ndarray, previous: np.ndarray | None):
     """One k-means pass: per-cell counts, changed assignments and vector sums.
 
-    Every task folds its vectors into C partial sums, so only C rows per task
-    leave it and the driver adds them up.
+    Every task folds its vectors into at most C partial sums. These are added
+    up per cell on the executors, so the driver gets one row per cell.
     """
     ship_package()
     n_cells = centres.shape[0]
@@ -160,9 +173,24 @@ def _round_partials(data: DataFrame, centres: np.ndarray, previous: np.ndarray |
             cnt += np.bincount(cell, minlength=n_cells)
             moved = cell if previous is None else cell[cell != nearest(m, previous)[0]]
             changed += np.bincount(moved, minlength=n_cells)
-        yield pd.DataFrame({"cell": np.arange(n_cells), "n": cnt, "changed": changed, "s": list(acc)})
-
-    parts = data.mapInPandas(run, "cell int, n long, changed long, s array<double>").collect()
+        used = np.flatnonzero(cnt)
+        task = TaskContext.get().partitionId()
+        if used.size:
+            yield pd.DataFrame(
+                {"task": task, "cell": used, "n": cnt[used], "changed": changed[used], "s": list(acc[used])}
+            )
+
+    def add(parts: pd.DataFrame) -> pd.DataFrame:
+        parts = parts.sort_values("task")  # sums of doubles depend on their order
+        total = np.sum(np.stack(parts["s"].tolist()), axis=0)
+        return pd.DataFrame({"cell": parts["cell"][:1], "n": parts["n"].sum(), "changed": parts["changed"].sum(), "s": [total]})
+
+    parts = (
+        data.mapInPandas(run, "task int, cell int, n long, changed long, s array<double>")
+        .groupBy("cell")
+        .applyInPandas(add, "cell int, n long, changed long, s array<double>")
+        .collect()
+    )
     counts = np.zeros(n_cells, dtype=np.int64)
     changed = np.zeros(n_cells, dtype=np.int64)
     total = np.zeros_like(centres)
@@ -186,10 +214,8 @@ def unit_length_column(vec_col: str):
 
 
 def centre_matrix(cells: DataFrame) -> np.ndarray:
-    """The centres as a (C, D) matrix, ordered by cell; C is bounded by MAX_CELLS."""
+    """The centres as a (C, D) matrix, ordered by cell."""
     rows = cells.orderBy("cell").select("centroid").collect()
-    if len(rows) > MAX_CELLS:
-        raise ValueError("too many cells")
     return _matrix([r[0] for r in rows])
 
 
@@ -222,6 +248,6 @@ def probe_cells_column(vec_col: str, centres: np.ndarray, n_probe: int, normaliz
             return pd.Series([[] for _ in range(len(vs))])
         if normalize:
             m = _normalized(m)
-        return pd.Series([list(map(int, r)) for r in probe_order(m, centres, n_probe)])
+        return pd.Series([list(map(int, r)) for r in nearest_centres(m, centres, n_probe)[0]])
 
     return probe(F.col(vec_col))

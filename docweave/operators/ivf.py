@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from docweave.operators.cells import assign_cells, centre_matrix, probe_cells_column, train_cells
 from docweave.operators.retrieval import attach_chunks, embed_questions, text_key
 from docweave.operators.search import topk_join
+from docweave.session import new_work_dir
+from docweave.sources.tables import overwrite_table
 
 
 def cell_index(index: DataFrame, cells: DataFrame, location: str | None = None, normalize: bool = True) -> DataFrame:
@@ -35,6 +37,10 @@ def _probe_topk(queries, items, cells, k, n_probe, *, query_id, item_id, normali
     probes = queries.select(
         query_id, "embedding", F.explode(probe_cells_column("embedding", centres, n_probe, normalize)).alias("cell")
     )
+    # Saved, so that the queries are embedded once for the cells, the block sizes and the scores.
+    saved = f"{new_work_dir(queries.sparkSession, 'probes')}/probes"
+    overwrite_table(probes, saved)
+    probes = queries.sparkSession.read.parquet(saved)
     # At most one row per cell, so the probed set is known on the driver; a
     # literal filter on the partition column reads only the probed cells.
     probed = sorted(int(r[0]) for r in probes.select("cell").distinct().collect())
@@ -87,7 +93,7 @@ def indexed_knn_join(
     )
     keyed = questions.select(F.col(id_col), text_key(F.col(text_col)).alias("_q")).where(F.col("_q").isNotNull())
     hits = keyed.join(by_text, "_q").drop("_q")
-    return attach_chunks(hits, index.where(F.col("cell").isin(probed)), questions.count() * k).select(
+    return attach_chunks(hits, index.where(F.col("cell").isin(probed))).select(
         id_col, "rank", "chunk_id", "score", "chunked_text", "sources"
     )
 

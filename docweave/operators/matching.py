@@ -1,29 +1,25 @@
-"""Exact multi-passage substring search over a document table.
-
-Finds, for every passage of a small table, the documents whose text contains
-it verbatim (case-sensitive). One Aho-Corasick automaton over all passages is
-built per Python worker and every document is scanned once, so the cost grows
-with the documents' total length rather than documents × passages, and no
-pair is ever formed as a join row.
-
-The passages travel to the tasks with the function, so their number and size
-are checked first.
+"""Exact passage search over a document table, as joins.
+
+Finds, for every passage, the documents whose text contains it verbatim
+(case-sensitive). Words between two spaces of a passage stand between two
+spaces in every text that holds it, so a run of such words, the anchor, is
+looked up by hash among the word runs of the documents. Only the documents
+that share a passage's anchor are searched for the whole passage. Passages
+too short to have an anchor are searched for in every text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docweave.functions.frames import typed_frame
-from docweave.session import ship_package
-from pyspark.sql.types import StructField, StructType
+ANCHOR_WORDS = 5
+
 
-MAX_PASSAGES = 200_000
-MAX_PASSAGE_BYTES = 256 << 20
+def _runs(words, length: int):
+    """Column: hashes of all runs of `length` words."""
+    starts = F.when(F.size(words) >= length, F.sequence(F.lit(1), F.size(words) - (length - 1)))
+    return F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, length)))
 
 
 def find_passages(
@@ -35,52 +31,28 @@ def find_passages(
     passage_id: str,
     passage_col: str,
 ) -> DataFrame:
-    """Rows (passage_id, doc_key) for every passage found in a document's text.
+    """Distinct rows (passage_id, doc_key) for every passage found in a document's text.
 
-    Empty and null passages never match.
+    Empty and null passages, and null texts, never match.
     """
-    ship_package(docs.sparkSession)
-    sized = passages.where(F.length(passage_col) > 0).agg(
-        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(F.octet_length(passage_col)), F.lit(0)).alias("b")
-    ).first()
-    if sized["n"] > MAX_PASSAGES or sized["b"] > MAX_PASSAGE_BYTES:
-        raise ValueError(f"{sized['n']} passages of {sized['b']} bytes exceed the search limits")
-    rows = passages.where(F.length(passage_col) > 0).select(passage_id, passage_col).collect()
-    table = [(r[0], r[1]) for r in rows]
-    out_schema = StructType(
-        [StructField(passage_id, passages.schema[passage_id].dataType), StructField(doc_key, docs.schema[doc_key].dataType)]
+    texts = docs.where(F.col(text_col).isNotNull()).select(F.col(doc_key).alias("_doc"), F.col(text_col).alias("_text"))
+    words = F.split("_passage", " ")
+    inner = F.slice(words, 2, F.greatest(F.size(words) - 2, F.lit(0)))
+    wanted = passages.where(F.length(passage_col) > 0).select(
+        F.col(passage_id).alias("_id"), F.col(passage_col).alias("_passage")
+    ).withColumn("_inner", inner).withColumn("_length", F.least(F.size("_inner"), F.lit(ANCHOR_WORDS)))
+    lengths = {r[0] for r in wanted.select("_length").distinct().collect()}
+
+    anchors = wanted.where("_length > 0").select(
+        "_id", "_passage", "_length", F.xxhash64(F.slice("_inner", F.lit(1), F.col("_length"))).alias("_hash")
     )
-    automaton_box: list = []
-
-    def automaton():
-        if not automaton_box:
-            import ahocorasick
-
-            a = ahocorasick.Automaton()
-            by_text: dict[str, list] = {}
-            for pid, text in table:
-                by_text.setdefault(text, []).append(pid)
-            for text, ids in by_text.items():
-                a.add_word(text, ids)
-            a.make_automaton()
-            automaton_box.append(a)
-        return automaton_box[0]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        a = automaton() if table else None
-        for pdf in batches:
-            out_ids, out_keys = [], []
-            if a is not None:
-                for key, text in zip(pdf[doc_key], pdf[text_col]):
-                    if not isinstance(text, str):
-                        continue
-                    seen = set()
-                    for _, ids in a.iter(text):
-                        for pid in ids:
-                            if pid not in seen:
-                                seen.add(pid)
-                                out_ids.append(pid)
-                                out_keys.append(key)
-            yield typed_frame({passage_id: out_ids, doc_key: out_keys}, out_schema)
-
-    return docs.select(doc_key, text_col).mapInPandas(run, out_schema)
+    found = None
+    for length in sorted(lengths - {0}):
+        runs = texts.select("_doc", F.explode(F.array_distinct(_runs(F.split("_text", " "), length))).alias("_hash"))
+        candidates = runs.join(anchors.where(F.col("_length") == length), "_hash").select("_doc", "_id", "_passage")
+        found = candidates if found is None else found.unionByName(candidates)
+    holders = texts.join(wanted.where("_length = 0"), F.contains("_text", "_passage")).select("_doc", "_id")
+    if found is not None:
+        exact = found.join(texts, "_doc").where(F.contains("_text", "_passage")).select("_doc", "_id")
+        holders = exact.unionByName(holders) if 0 in lengths else exact
+    return holders.select(F.col("_id").alias(passage_id), F.col("_doc").alias(doc_key)).distinct()

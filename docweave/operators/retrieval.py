@@ -17,9 +17,6 @@ from docweave.operators.embedding import embed_text
 from docweave.operators.search import topk_join
 
 DEFAULT_K = 4
-# Up to this many hit rows are broadcast to fetch their text from the index
-# without shuffling the index; larger hit sets use a shuffle join.
-BROADCAST_HITS_ROWS = 2_000_000
 
 
 def text_key(text):
@@ -33,12 +30,9 @@ def embed_questions(questions: DataFrame, embedder, text_col: str = "question")
     return embed_text(texts.withColumn("_tkey", text_key(F.col("_text"))), "_text", embedder)
 
 
-def attach_chunks(hits: DataFrame, index: DataFrame, n_hits_bound: int | None) -> DataFrame:
-    """Join chunk text and sources to hits; broadcasts the hits when their count is bounded."""
-    entries = index.select("chunk_id", "chunked_text", "sources")
-    if n_hits_bound is not None and n_hits_bound <= BROADCAST_HITS_ROWS:
-        return F.broadcast(hits).join(entries, "chunk_id", "inner")
-    return hits.join(entries, "chunk_id", "inner")
+def attach_chunks(hits: DataFrame, index: DataFrame) -> DataFrame:
+    """Join chunk text and sources to hits."""
+    return hits.join(index.select("chunk_id", "chunked_text", "sources"), "chunk_id")
 
 
 def knn_join(
@@ -58,8 +52,7 @@ def knn_join(
         F.col("_tkey").isNotNull()
     )
     hits = keyed.join(by_text, "_tkey", "inner").drop("_tkey")
-    n_questions = questions.count()
-    return attach_chunks(hits, index, n_questions * k).select(
+    return attach_chunks(hits, index).select(
         id_col, "rank", "chunk_id", "score", "chunked_text", "sources"
     )
 

@@ -30,6 +30,10 @@ MAX_BLOCK_ITEMS = 20_000
 MAX_BLOCK_QUERIES = 4_000
 MIN_BLOCK_ITEMS = 256
 _QUERY_TILE = 256
+# Blocks that one task scores at most, one after the other.
+BLOCKS_PER_TASK = 8
+# More than the rounding error of a cosine from a matrix product.
+_ROUNDING = 1e-9
 
 
 def _stack(values) -> np.ndarray:
@@ -38,18 +42,21 @@ def _stack(values) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in values])
 
 
-def _row_topk(row: np.ndarray, k: int) -> np.ndarray:
-    """Column indexes of the k best scores of `row`; ties go to the lower index."""
-    w = row.shape[0]
-    if w <= k:
-        sel = np.arange(w)
-    else:
-        t = np.partition(row, w - k)[w - k]
-        greater = np.flatnonzero(row > t)
-        equal = np.flatnonzero(row == t)[: k - greater.size]
-        sel = np.concatenate([greater, equal])
-    sel = sel[np.isfinite(row[sel])]
-    return sel[np.lexsort((sel, -row[sel]))]
+def _row_topk(row: np.ndarray, k: int, query: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Column indexes and scores of the k best items for one query; ties go to the lower index.
+
+    `row` holds the scores of a matrix product, whose last digits depend on the
+    block. All items that may be among the best are scored again, each summed
+    in the same order, so equal vectors get equal scores in every block.
+    """
+    near = np.flatnonzero(np.isfinite(row))
+    if near.size > k:
+        cut = np.partition(row[near], near.size - k)[near.size - k]
+        near = near[row[near] >= cut - _ROUNDING]
+    close = items[near]
+    scores = (close * query).sum(axis=1) / np.sqrt((close * close).sum(axis=1) * (query * query).sum())
+    best = np.lexsort((near, -scores))[:k]
+    return near[best], scores[best]
 
 
 def _score_block(q_ids, q_vecs, i_ids, i_vecs, i_scope, k: int, exclude_self: bool):
@@ -89,23 +96,12 @@ def _score_block(q_ids, q_vecs, i_ids, i_vecs, i_scope, k: int, exclude_self: bo
                 if j is not None:
                     S[r, j] = -np.inf
         for a, b in segments:
-            seg = S[:, a:b]
-            if b - a <= 64:
-                ranked = np.argsort(-seg, axis=1, kind="stable")[:, :k]
-                for r in range(seg.shape[0]):
-                    for j in ranked[r]:
-                        if np.isfinite(seg[r, j]):
-                            out_q.append(ids_t[r])
-                            out_i.append(i_ids[a + j])
-                            out_s.append(float(seg[r, j]))
-                            out_scope.append(i_scope[a] if i_scope is not None else None)
-            else:
-                for r in range(seg.shape[0]):
-                    for j in _row_topk(seg[r], k):
-                        out_q.append(ids_t[r])
-                        out_i.append(i_ids[a + j])
-                        out_s.append(float(seg[r, j]))
-                        out_scope.append(i_scope[a] if i_scope is not None else None)
+            for r in range(S.shape[0]):
+                for j, score in zip(*_row_topk(S[r, a:b], k, Qt[r], I[a:b])):
+                    out_q.append(ids_t[r])
+                    out_i.append(i_ids[a + j])
+                    out_s.append(float(score))
+                    out_scope.append(i_scope[a] if i_scope is not None else None)
     return out_q, out_i, out_s, out_scope
 
 
@@ -142,7 +138,8 @@ def topk_join(
     """Top k items per query by cosine, among items with equal `group_cols`.
 
     With `scope_col`, the top k is taken within each value of that item column
-    (for example per document), and every scope stays inside one block.
+    (for example per document). A scope stays inside one block unless it alone
+    holds more than `max_block_items` items.
     Output: query_id, [scope_col,] rank (int, from 1), item_id, score (double).
     """
     if k < 1:
@@ -198,7 +195,11 @@ def topk_join(
         nqb, nib = int(plan[0]["_nqb"]), int(plan[0]["_nib"])
         q_sized = q.withColumns({"_nqb": F.lit(nqb), "_nib": F.lit(nib)})
         i_sized = i.withColumns({"_nqb": F.lit(nqb), "_nib": F.lit(nib)})
-    item_hash_col = "_scope" if scope_col else "_iid"
+    block_key = [F.col("_iid")]
+    if scope_col:
+        parts = i.groupBy("_scope").agg(F.ceil(F.count(F.lit(1)) / max_block_items).alias("_parts")).where("_parts > 1")
+        i_sized = i_sized.join(parts, "_scope", "left")
+        block_key = [F.col("_scope"), F.pmod(F.xxhash64("_iid"), F.coalesce("_parts", F.lit(1)))]
     qx = q_sized.select(
         *group_cols,
         "_qid",
@@ -209,7 +210,7 @@ def topk_join(
     ix = i_sized.select(
         *group_cols,
         *[c for c in ("_iid", "_iv", "_scope") if c in i.columns],
-        F.pmod(F.xxhash64(item_hash_col), F.col("_nib")).cast("int").alias("_ib"),
+        F.pmod(F.xxhash64(*block_key), F.col("_nib")).cast("int").alias("_ib"),
         F.explode(F.sequence(F.lit(0), F.col("_nqb") - 1)).alias("_qb"),
     )
     keys = [*group_cols, "_qb", "_ib"]
@@ -218,7 +219,8 @@ def topk_join(
     # the cogroup needs no further exchange and adaptive execution cannot fold
     # the scoring into a few tasks.
     n_groups = sum(p["_nib"] * p["_nqb"] for p in plan)
-    n_parts = max(1, min(n_groups, spark.sparkContext.defaultParallelism * 4))
+    few = max(spark.sparkContext.defaultParallelism * 4, math.ceil(n_groups / BLOCKS_PER_TASK))
+    n_parts = max(1, min(n_groups, few))
     qx = qx.repartition(n_parts, *keys)
     ix = ix.repartition(n_parts, *keys)
 

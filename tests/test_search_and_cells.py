@@ -5,7 +5,8 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from docweave.operators.cells import assign_cells, train_cells
+from docweave.jobs.vectors import indexed_neighbours
+from docweave.operators.cells import assign_cells, nearest_centres, train_cells
 from docweave.operators.ivf import probe_topk
 from docweave.operators.search import topk_join
 
@@ -127,3 +128,52 @@ def test_probing_skips_vectors_of_another_length(spark):
     got = probe_topk(df.withColumnRenamed("vec_id", "qid"), items, cells, 2, 3, query_id="qid", item_id="iid", normalize=False)
     qids = {r["qid"] for r in got.collect()}
     assert 100 not in qids and 101 not in qids and len(qids) == 30
+
+
+def test_equal_vectors_tie_by_id_in_any_block(spark):
+    rng = np.random.default_rng(5)
+    V = np.repeat(rng.normal(size=(40, 64)), 5, axis=0)[rng.permutation(200)]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(V)], "qid long, embedding array<double>")
+    got = topk_join(
+        df, df.withColumnRenamed("qid", "iid"), 4, query_id="qid", item_id="iid", exclude_self=True, max_block_items=60
+    )
+    found = {}
+    for r in sorted(got.collect(), key=lambda r: (r["qid"], r["rank"])):
+        found.setdefault(r["qid"], []).append(r["iid"])
+    assert found == {i: [j for j in range(200) if j != i and (V[j] == V[i]).all()] for i in range(200)}
+
+
+def test_a_large_scope_spans_blocks(spark):
+    V = _vectors(90, 4, 9, ints=False)
+    items = spark.createDataFrame(
+        [(j, v.tolist(), "large" if j % 9 else "small") for j, v in enumerate(V)], "iid long, embedding array<double>, doc string"
+    )
+    q = items.where("iid % 7 = 1").select(F.col("iid").alias("qid"), "embedding")
+
+    def found(size):
+        rows = topk_join(q, items, 3, query_id="qid", item_id="iid", scope_col="doc", max_block_items=size).collect()
+        return sorted((r["qid"], r["doc"], r["rank"], r["iid"]) for r in rows)
+
+    assert found(15) == found(1000)
+
+
+def test_nearest_centres_match_plain_distances():
+    rng = np.random.default_rng(3)
+    V, C = rng.integers(-2, 3, (500, 3)).astype(float), rng.integers(-2, 3, (70, 3)).astype(float)
+    d = ((V[:, None] - C[None]) ** 2).sum(-1)
+    cells, dist = nearest_centres(V, C, 6)
+    want = np.argsort(d, axis=1, kind="stable")[:, :6]
+    assert (cells == want).all() and np.allclose(dist, np.take_along_axis(d, want, axis=1))
+
+
+def test_every_cell_probed_is_exact_for_mixed_lengths(spark):
+    rng = np.random.default_rng(8)
+    rows = [(i, rng.normal(size=3 if i % 4 else 5).tolist()) for i in range(120)] + [(200, None), (201, []), (202, [1.0])]
+    v = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    exact = topk_join(
+        v.where("size(embedding) > 0").withColumn("dim", F.size("embedding")),
+        v.where("size(embedding) > 0").select(F.col("vec_id").alias("neighbor_id"), "embedding", F.size("embedding").alias("dim")),
+        4, query_id="vec_id", item_id="neighbor_id", group_cols=["dim"], exclude_self=True,
+    )
+    got = indexed_neighbours(v, 4, n_cells=5, n_probe=5)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, exact.collect()))
