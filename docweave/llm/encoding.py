@@ -33,7 +33,7 @@ class WordEncoder:
 
     _loaded: dict[int, WordEncoder] = {}
 
-    def __init__(self, definition: str, capacity: int = 400_000):
+    def __init__(self, definition: str, capacity: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_padding()
