@@ -10,12 +10,16 @@ from __future__ import annotations
 
 import os
 import struct
+from itertools import accumulate, pairwise
 from pathlib import Path
 
+import numpy as np
 from tokenizers import Tokenizer
 
 # Texts whose ids show whether words are encoded by themselves.
 _PROBES = ("One two", "one  two\n\tthree.", "it's 12 o'clock - isn't it ?", "a b\r\n\r\nc ", " x é, ü")
+# Words encoded in one go; more only make the joined texts longer.
+_JOINED_WORDS = 500
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -60,6 +64,19 @@ class WordEncoder:
                 found.append(struct.pack(f"<{len(ids)}I", *ids))
         return found
 
+    def _ids_by_word(self, words: list[bytes]) -> list[bytes]:
+        """Ids of each word. Words are encoded as one text, and each token goes to the word where it starts."""
+        found = []
+        for at in range(0, len(words), _JOINED_WORDS):
+            part = [w.decode("utf-8") for w in words[at : at + _JOINED_WORDS]]
+            encoding = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
+            ids = np.array(encoding.ids, "<u4").tobytes()
+            word_starts = list(accumulate((len(w) + 1 for w in part), initial=0))
+            token_starts = np.array([start for start, _ in encoding.offsets], np.int64)
+            bounds = (4 * np.searchsorted(token_starts, word_starts)).tolist()
+            found += [ids[a:b] for a, b in pairwise(bounds)]
+        return found
+
     def word_ids(self, text: bytes) -> list[bytes]:
         """Ids of each word of a text, in order. Only for tokenizers that encode word by word."""
         words = text.split()
@@ -69,7 +86,7 @@ class WordEncoder:
             if len(known) + len(new) > self.capacity:
                 known.clear()
                 new = list(set(words))
-            known.update(zip(new, self._ids(new), strict=True))
+            known.update(zip(new, self._ids_by_word(new), strict=True))
         return list(map(known.__getitem__, words))
 
     def text_ids(self, text: bytes) -> bytes:
