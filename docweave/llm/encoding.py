@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import struct
+from collections.abc import Iterator
 from itertools import accumulate, pairwise
 from pathlib import Path
 
@@ -77,18 +78,20 @@ class WordEncoder:
             found += [ids[a:b] for a, b in pairwise(bounds)]
         return found
 
-    def word_ids(self, text: bytes) -> list[bytes]:
-        """Ids of each word of a text, in order. Only for tokenizers that encode word by word."""
-        words = text.split()
-        known = self.known
-        new = list(set(words).difference(known))
-        if new:
-            if len(known) + len(new) > self.capacity:
-                known.clear()
-                new = list(set(words))
-            known.update(zip(new, self._ids_by_word(new), strict=True))
-        return list(map(known.__getitem__, words))
-
-    def text_ids(self, text: bytes) -> bytes:
-        """Ids of a whole text."""
-        return b"".join(self.word_ids(text)) if self.by_word else self._ids([text])[0]
+    def _learn(self, texts: list[bytes]) -> None:
+        """Put every word of the texts into the word table."""
+        new = set().union(*(set(text.split()).difference(self.known) for text in texts))
+        if len(self.known) + len(new) > self.capacity:
+            self.known.clear()
+            new = set().union(*(text.split() for text in texts))
+        words = list(new)
+        self.known.update(zip(words, self._ids_by_word(words), strict=True))
+
+    def word_ids(self, texts: list[bytes]) -> Iterator[list[bytes]]:
+        """Per text, the ids of each word in order. Only for tokenizers that encode word by word."""
+        self._learn(texts)
+        return (list(map(self.known.__getitem__, text.split())) for text in texts)
+
+    def text_ids(self, texts: list[bytes]) -> Iterator[bytes]:
+        """Ids of each whole text."""
+        return map(b"".join, self.word_ids(texts)) if self.by_word else iter(self._ids(texts))

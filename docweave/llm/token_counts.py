@@ -34,8 +34,8 @@ def prefix_token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         encoder = WordEncoder.of(definition)
         texts = text_bytes(batch["text"])
         counts = [
-            np.fromiter(accumulate((len(ids) // 4 for ids in encoder.word_ids(text)), initial=0), np.int64)
-            for text in texts
+            np.fromiter(accumulate((len(ids) // 4 for ids in words), initial=0), np.int64)
+            for words in encoder.word_ids(texts)
         ]
         ends = np.cumsum([0, *map(len, counts)], dtype=np.int32)
         values = pa.array(np.concatenate([*counts, np.empty(0, np.int64)]))

@@ -108,8 +108,9 @@ def write_token_files(docs: DataFrame, location: str, tokenizer_path: str, end_i
         for batch in batches:
             for start in range(0, batch.num_rows, 200):
                 piece = batch.slice(start, 200)
-                for doc_id, text in zip(piece["doc_id"].to_pylist(), text_bytes(piece["text"]), strict=True):
-                    ids = encoder.text_ids(text) + end
+                found = encoder.text_ids(text_bytes(piece["text"]))
+                for doc_id, text_ids in zip(piece["doc_id"].to_pylist(), found, strict=True):
+                    ids = text_ids + end
                     counts.append((doc_id, len(ids) // 4))
                     waiting += ids
                     while len(waiting) >= 4 * BLOCK_IDS:

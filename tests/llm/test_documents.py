@@ -6,6 +6,7 @@ import os
 import re
 import zlib
 from collections import Counter
+from functools import cache
 from math import exp, log10
 
 import numpy as np
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from docweave.llm import decontamination, language_model, mixing, simhash, token_counts, token_files, toxicity
+from docweave.llm.encoding import WordEncoder, read_definition
 
 SCHEMA = "doc_id long, text string, source string, score string"
 WORDS = [f"w{k}" for k in range(60)]
@@ -39,8 +41,11 @@ def tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+load_tokenizer = cache(Tokenizer.from_file)
+
+
 def ids(tokenizer: str, text: str | None) -> list[int]:
-    return Tokenizer.from_file(tokenizer).encode(text or "", add_special_tokens=False).ids
+    return load_tokenizer(tokenizer).encode(text or "", add_special_tokens=False).ids
 
 
 def words(text: str | None) -> list[str]:
@@ -64,6 +69,17 @@ def test_token_blocks_are_exact():
         assert np.array_equal(token_files.unpack_block(token_files.pack_block(values)), values)
 
 
+def test_words_encoded_together_equal_whole_texts(tokenizer):
+    random = np.random.default_rng(5)
+    letters = [*map(chr, range(1, 0x3000)), *map(chr, range(0xAC00, 0xAC40)), "\U0001f600", *" " * 4000]
+    texts = ["".join(random.choice(letters, 200)) for _ in range(300)]
+    encoder = WordEncoder(read_definition(tokenizer), capacity=2_000)
+    for at in range(0, len(texts), 50):
+        part = texts[at : at + 50]
+        for text, found in zip(part, encoder.text_ids([t.encode() for t in part]), strict=True):
+            assert np.frombuffer(found, "<u4").tolist() == ids(tokenizer, text)
+
+
 def test_empty_table_gives_no_tokens(spark, docs, tokenizer, scratch):
     token_files.write_token_files(docs.where("false"), f"{scratch}/ids", tokenizer)
     assert token_files.token_file_documents(spark, f"{scratch}/ids").count() == 0
