@@ -7,10 +7,12 @@ their last two characters, which tells much about language and grammar; their
 shares within a class are their smoothed frequencies in the corpus. So every
 word has a probability, also one never seen.
 
-Word frequencies come from all training documents. The network is fitted by
-truncated backpropagation on a bounded sample of them: windows of 32 tokens,
-with the state carried from window to window to the end of the document.
-Scoring carries the state the same way, so no text is cut.
+Word frequencies and the network are learned from all training documents. The
+network learns by truncated backpropagation: windows of 32 tokens, with the
+state carried from window to window to the end of the document. A small sample
+gives it a common start. Then every task learns from the documents of its own
+partition, and the weights of all tasks are averaged after each round. Scoring
+carries the state the same way, so no text is cut.
 """
 
 from __future__ import annotations
@@ -36,8 +38,17 @@ HEAD_CLASSES = 32
 ENDING_CLASSES = 64
 HIDDEN = 32
 WINDOW = 32
-# Documents, about, on which the network is fitted.
-SAMPLE_DOCS = 1500
+# Documents, about, that give the network its start before it learns from all of them.
+START_DOCS = 1500
+# Rounds in which the tasks learn from all documents, each document in one of them.
+ROUNDS = 4
+# Texts that one task learns from at a time, and tokens that it gathers to put texts of like length together.
+LEARN_SIDE_BY_SIDE = 128
+GATHERED_TOKENS = 4_000_000
+# Tokens that a step of the weights rests on, at least; the last windows of a long text are gathered.
+STEP_TOKENS = 1500
+# Blocks in which the weights of all tasks are added up.
+WEIGHT_BLOCKS = 64
 # Texts that one task scores at a time.
 SIDE_BY_SIDE = 2000
 # Most frequent words whose counts every task holds; other words' counts are joined.
@@ -107,6 +118,34 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
     return Vocabulary(common, head, sum(r["n"] for r in sums), sum(r["types"] for r in sums), np.log10(total))
 
 
+class Descent:
+    """Adam on weights that change in place; `slopes` gathers the gradients of the next step."""
+
+    def __init__(self, weights: dict[str, np.ndarray], rate: float):
+        self.weights, self.rate, self.steps, self.tokens = weights, rate, 0, 0
+        self.slopes, self.mean, self.square = ({k: np.zeros_like(v) for k, v in weights.items()} for _ in range(3))
+
+    def add(self, tokens: int) -> None:
+        """Count the tokens whose gradients were added, and take a step once there are enough."""
+        self.tokens += tokens
+        if self.tokens >= STEP_TOKENS:
+            self.step()
+
+    def step(self) -> None:
+        """Move the weights by the gradients gathered so far."""
+        if not self.tokens:
+            return
+        self.steps += 1
+        for k, slope in self.slopes.items():
+            mean, square, change = self.mean[k], self.square[k], np.clip(slope / self.tokens, -1, 1)
+            mean += 0.1 * (change - mean)
+            square += 0.01 * (change**2 - square)
+            move = mean / (1 - 0.9**self.steps) / (np.sqrt(square / (1 - 0.99**self.steps)) + 1e-8)
+            self.weights[k] -= np.float32(self.rate) * move.astype(np.float32)
+            slope[...] = 0
+        self.tokens = 0
+
+
 class GatedNetwork:
     """A gated recurrent unit with a class-factored softmax, in numpy."""
 
@@ -189,42 +228,50 @@ class GatedNetwork:
         into = np.zeros_like(states)
         into[real] = slopes.pop("states")
         into = into.reshape(len(window), -1, HIDDEN)
-        later = np.zeros_like(state)
+        later, moves = np.zeros_like(state), np.empty((*window.shape, 3 * HIDDEN), states.dtype)
         for k in range(len(past) - 1, -1, -1):
-            ids, before, keep, reset, fresh, _ = past[k]
+            _, before, keep, reset, fresh, _ = past[k]
             later = later + into[k]
             fresh_slope = later * (1 - keep) * (1 - fresh**2)
             inner = fresh_slope @ w["update"].T
             gates = np.concatenate([later * (before - fresh) * keep * (1 - keep), inner * before * reset * (1 - reset)], axis=1)
-            slopes["update"] += (reset * before).T @ fresh_slope
-            slopes["gates"] += before.T @ gates
-            np.add.at(slopes["input"], ids, np.concatenate([gates, fresh_slope], axis=1))
+            moves[k, :, : 2 * HIDDEN], moves[k, :, 2 * HIDDEN :] = gates, fresh_slope
             later = later * keep + inner * reset + gates @ w["gates"].T
+        moves = moves.reshape(-1, 3 * HIDDEN)
+        before, reset = np.concatenate([p[1] for p in past]), np.concatenate([p[3] for p in past])
+        slopes["update"] += (reset * before).T @ moves[:, 2 * HIDDEN :]
+        slopes["gates"] += before.T @ moves[:, : 2 * HIDDEN]
+        order = np.argsort(window, axis=None, kind="stable")
+        used, starts = np.unique(window.reshape(-1)[order], return_index=True)
+        slopes["input"][used] += np.add.reduceat(moves[order], starts)
         return state, float(loss)
 
-    def fit(self, texts: list[np.ndarray], passes: int = 3, batch: int = 64, rate: float = 0.01) -> None:
-        """Adam over windows of many texts side by side, `passes` passes over all of them."""
-        mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        square = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        texts, step = sorted(texts, key=len), 0
+    def learn_texts(self, texts: list[np.ndarray], descent: Descent) -> None:
+        """Learn from whole texts side by side. The first input is the end token, as after another document."""
+        texts = sorted(texts, key=len, reverse=True)
+        lengths = np.array([len(t) for t in texts])
+        state, last = np.zeros((len(texts), HIDDEN), np.float32), np.zeros(len(texts), np.int32)
+        for start in range(0, lengths[0], WINDOW):
+            # Texts are in order of length, so those that go on are always the first ones.
+            active = int(np.searchsorted(-lengths, -start, side="left"))
+            targets = np.full((min(WINDOW, lengths[0] - start), active), -1, np.int32)
+            for k in range(active):
+                part = texts[k][start : start + WINDOW]
+                targets[: len(part), k] = part
+            ids = np.concatenate([last[None, :active], np.maximum(targets[:-1], 0)])
+            state, _ = self.learn(ids, targets, state[:active], descent.slopes)
+            last = targets[-1]
+            descent.add(int((targets >= 0).sum()))
+
+    def fit(self, texts: list[np.ndarray], descent: Descent, passes: int = 1, batch: int = LEARN_SIDE_BY_SIDE) -> None:
+        """`passes` passes over all texts, `batch` texts of like length side by side."""
+        texts = sorted(texts, key=len)
         groups = [texts[k : k + batch] for k in range(0, len(texts), batch)]
         random = np.random.default_rng(5)
         for _ in range(passes):
             for g in random.permutation(len(groups)):
-                ids, targets = padded(groups[g])
-                state = np.zeros((ids.shape[1], HIDDEN), np.float32)
-                for start in range(0, len(ids), WINDOW):
-                    part = targets[start : start + WINDOW]
-                    slopes = {k: np.zeros_like(v) for k, v in self.weights.items()}
-                    state, _ = self.learn(ids[start : start + WINDOW], part, state, slopes)
-                    step += 1
-                    n = max((part >= 0).sum(), 1)
-                    for k, slope in slopes.items():
-                        slope = np.clip(slope / n, -1, 1)
-                        mean[k] += 0.1 * (slope - mean[k])
-                        square[k] += 0.01 * (slope**2 - square[k])
-                        move = mean[k] / (1 - 0.9**step) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-8)
-                        self.weights[k] -= np.float32(rate) * move.astype(np.float32)
+                self.learn_texts(groups[g], descent)
+        descent.step()
 
     def text_chances(self, texts: list[np.ndarray]) -> np.ndarray:
         """Natural log-probability of each whole text, states carried over all its windows."""
@@ -255,24 +302,14 @@ class GatedNetwork:
         return result
 
 
-def padded(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Inputs and targets as columns of one table. The first input is the end token, as after another document."""
-    longest = max(map(len, texts))
-    ids, targets = np.zeros((longest, len(texts)), np.int32), np.full((longest, len(texts)), -1, np.int32)
-    for k, text in enumerate(texts):
-        ids[1 : len(text), k] = text[:-1]
-        targets[: len(text), k] = text
-    return ids, targets
-
-
 def text_tokens(text: bytes) -> list[bytes]:
     """Words in ASCII lower case, then the end token."""
     return [*text.lower().split(), END]
 
 
-def fit_network(training: DataFrame, vocabulary: Vocabulary, sample_docs: int = SAMPLE_DOCS) -> GatedNetwork:
-    """Fit the network on about `sample_docs` documents, picked by a hash of their text."""
-    share = min(1.0, sample_docs / max(training.count(), 1))
+def start_network(training: DataFrame, vocabulary: Vocabulary, start_docs: int) -> GatedNetwork:
+    """A network that knows about `start_docs` documents, picked by a hash of their text."""
+    share = min(1.0, start_docs / max(training.count(), 1))
     texts = training.select(F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.where(F.pmod(F.xxhash64(F.lit(11), "text"), F.lit(1_000_000)) < int(share * 1_000_000))
 
@@ -283,7 +320,70 @@ def fit_network(training: DataFrame, vocabulary: Vocabulary, sample_docs: int =
     rows = map_batches(texts, encode, "ids binary").collect()
     network = GatedNetwork()
     if rows:
-        network.fit([np.frombuffer(ids, np.int32) for ids in sorted(bytes(row["ids"]) for row in rows)])
+        texts = [np.frombuffer(ids, np.int32) for ids in sorted(bytes(row["ids"]) for row in rows)]
+        network.fit(texts, Descent(network.weights, rate=0.01), passes=3, batch=64)
+    return network
+
+
+def learn_round(texts: DataFrame, vocabulary: Vocabulary, network: GatedNetwork, rate: float) -> int:
+    """Let every task learn from all texts of its partition, then average the weights by tokens learned.
+
+    Changes the network and gives the number of tokens. Weights are added up in
+    blocks on the executors, so the driver gets one set of them however many
+    tasks there are.
+    """
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, tokens, gathered = GatedNetwork(), 0, 0
+        own.weights = {name: values.copy() for name, values in network.weights.items()}
+        descent = Descent(own.weights, rate)
+        waiting: list[np.ndarray] = []
+        for batch in batches:
+            for text in text_bytes(batch["text"]):
+                waiting.append(vocabulary.encode(text_tokens(text)))
+                gathered += len(waiting[-1])
+                if gathered >= GATHERED_TOKENS:
+                    own.fit(waiting, descent)
+                    tokens, gathered, waiting = tokens + gathered, 0, []
+        own.fit(waiting, descent)
+        tokens += gathered
+        if tokens:
+            flat = np.concatenate([values.reshape(-1) for values in own.weights.values()]).astype(np.float64)
+            yield weight_rows({k: (tokens, part * tokens) for k, part in enumerate(np.array_split(flat, WEIGHT_BLOCKS))})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, tuple[int, np.ndarray]] = {}
+        for batch in batches:
+            for block, tokens, weights in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                before = sums.get(block, (0, 0.0))
+                sums[block] = before[0] + tokens, before[1] + np.frombuffer(weights)
+        if sums:
+            yield weight_rows(sums)
+
+    schema = "block int, tokens long, weights binary"
+    rows = sorted(texts.mapInArrow(learn, schema).repartition("block").mapInArrow(add_up, schema).collect())
+    if not rows:
+        return 0
+    flat, start = np.concatenate([np.frombuffer(row["weights"]) / row["tokens"] for row in rows]), 0
+    for name, old in network.weights.items():
+        network.weights[name] = flat[start : start + old.size].astype(np.float32).reshape(old.shape)
+        start += old.size
+    return rows[0]["tokens"]
+
+
+def weight_rows(sums: dict[int, tuple[int, np.ndarray]]) -> pa.RecordBatch:
+    """Blocks of weights, each summed over tokens, as rows: its number, the tokens and the doubles."""
+    tokens, blocks = zip(*sums.values(), strict=True)
+    columns = [pa.array(sums, pa.int32()), pa.array(tokens, pa.int64()), pa.array([b.tobytes() for b in blocks], pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, ["block", "tokens", "weights"])
+
+
+def fit_network(training: DataFrame, vocabulary: Vocabulary, start_docs: int = START_DOCS) -> GatedNetwork:
+    """Fit the network on all documents: a start on a few of them, then rounds that together cover each one once."""
+    network = start_network(training, vocabulary, start_docs)
+    turn = F.pmod(F.xxhash64(F.lit(13), "doc_id", "text"), F.lit(ROUNDS))
+    for k in range(ROUNDS):
+        learn_round(training.where(turn == k).select("text"), vocabulary, network, rate=0.01 / (k + 1))
     return network
 
 

@@ -201,6 +201,18 @@ def test_language_model_counts_and_probabilities(docs):
     assert all(r["score"] < 0 for r in got)
 
 
+def test_network_learns_from_all_documents(spark):
+    rows = [(k, "one two three four " * 40) for k in range(300)] + [(None, None)]
+    training = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    vocabulary = language_model.build_vocabulary(language_model.corpus_counts(training))
+    text = [vocabulary.encode(language_model.text_tokens(rows[0][1].encode()))]
+    network = language_model.GatedNetwork()
+    unlearned = network.text_chances(text)[0]
+    assert language_model.learn_round(training, vocabulary, network, rate=0.01) == vocabulary.tokens
+    # Without a start, all that the network knows comes from the rounds over all documents.
+    assert language_model.fit_network(training, vocabulary, 0).text_chances(text)[0] > 0.9 * unlearned
+
+
 def test_network_gradient_and_normalisation():
     network = language_model.GatedNetwork()
     network.weights = {k: v.astype(np.float64) for k, v in network.weights.items()}
