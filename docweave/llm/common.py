@@ -29,6 +29,12 @@ def saved(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(location)
 
 
+def row_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
+    """About `size` rows, picked by a hash of all columns, so that copies of a text are picked one by one by their ids."""
+    share = min(1.0, size / max(rows.count(), 1))
+    return rows.where(F.pmod(F.xxhash64(F.lit(seed), *rows.columns), F.lit(1_000_000)) < int(share * 1_000_000))
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and leave every other character alone."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")

@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docweave.llm.common import ascii_lower, map_batches, saved, text_bytes
+from docweave.llm.common import ascii_lower, map_batches, row_sample, saved, text_bytes
 
 # Stands for the end of a document; no word can hold it.
 END = b"\n"
@@ -308,10 +308,8 @@ def text_tokens(text: bytes) -> list[bytes]:
 
 
 def start_network(training: DataFrame, vocabulary: Vocabulary, start_docs: int) -> GatedNetwork:
-    """A network that knows about `start_docs` documents, picked by a hash of their text."""
-    share = min(1.0, start_docs / max(training.count(), 1))
-    texts = training.select(F.coalesce("text", F.lit("")).alias("text"))
-    texts = texts.where(F.pmod(F.xxhash64(F.lit(11), "text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    """A network that knows about `start_docs` documents, picked by a hash of their id and text."""
+    texts = row_sample(training.select("doc_id", "text"), start_docs, seed=11)
 
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids = [vocabulary.encode(text_tokens(text)).tobytes() for text in text_bytes(batch["text"])]

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docweave.llm.common import map_batches, saved
+from docweave.llm.common import map_batches, row_sample, saved
 
 THRESHOLD = 0.3
 # Labelled rows that the classifier is fitted on, about; a hash picks them when there are more.
@@ -126,14 +126,15 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit on `text` and `toxic` (1 or 0) of labelled rows; rows without a label are ignored.
 
-    Uses about `sample_rows` rows, picked by a hash of their text, and the
+    Uses about `sample_rows` rows, picked by a hash of their `doc_id`, if the
+    table has one, and text, and the
     `n_features` features whose share differs most between the two labels.
     Without any labelled row every text scores one half.
     """
-    labelled = labelled.where("toxic is not null").select(F.coalesce("text", F.lit("")).alias("text"), "toxic")
-    share = min(1.0, sample_rows / max(labelled.count(), 1))
-    picked = F.pmod(F.xxhash64(F.lit(7), "text"), F.lit(1_000_000)) < int(share * 1_000_000)
-    sample = saved(labelled.where(picked).repartition(F.xxhash64("text")), "labelled")
+    own_id = [name for name in labelled.columns if name == "doc_id"]
+    labelled = labelled.where("toxic is not null").select(*own_id, F.coalesce("text", F.lit("")).alias("text"), "toxic")
+    sample = row_sample(labelled, sample_rows, seed=7).select("text", "toxic")
+    sample = saved(sample.repartition(F.xxhash64("text")), "labelled")
     totals = {row["toxic"] > 0: row["count"] for row in sample.groupBy("toxic").count().collect()}
     toxic_rows, clean_rows = totals.get(True, 0), totals.get(False, 0)
 
@@ -191,9 +192,9 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def learning_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """`text` and `toxic` of the documents whose labels may be learned from; one document in four is held out."""
+    """`doc_id`, `text` and `toxic` of the documents whose labels may be learned from; one document in four is held out."""
     labels = labels.select(F.col("doc_id").alias("_id"), "toxic").where(~held_out(F.col("_id")))
-    return docs.join(labels, docs.doc_id == F.col("_id")).select(docs.text, "toxic")
+    return docs.join(labels, docs.doc_id == F.col("_id")).select(docs.doc_id, docs.text, "toxic")
 
 
 def held_out(doc_id: Column) -> Column:

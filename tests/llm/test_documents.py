@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from docweave.llm import decontamination, language_model, mixing, simhash, token_counts, token_files, toxicity
+from docweave.llm.common import row_sample
 from docweave.llm.encoding import WordEncoder, read_definition
 
 SCHEMA = "doc_id long, text string, source string, score string"
@@ -233,6 +234,18 @@ def test_network_gradient_and_normalisation():
     assert everything.sum() == pytest.approx(1)
 
 
+def test_copies_of_a_text_are_sampled_one_by_one(spark):
+    """The insult is made up for the test."""
+    rows = [(k, "a grumblefisch" if k % 2 else "all is well", k % 2) for k in range(2000)]
+    copies = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert 150 < row_sample(copies, 200, seed=7).count() < 250
+    model = toxicity.fit_toxicity(copies, sample_rows=200)
+    assert model.score(rows[1][1]) > 0.8 and model.score(rows[0][1]) < 0.2
+    vocabulary = language_model.build_vocabulary(language_model.corpus_counts(copies))
+    start = language_model.start_network(copies, vocabulary, 200)
+    assert (start.weights["class_bias"] != 0).any()
+
+
 def test_toxicity_learns_insults_and_not_groups(spark):
     """The insult and the group mentions are made up for the test."""
     random = np.random.default_rng(9)
