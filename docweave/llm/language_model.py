@@ -106,7 +106,8 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
         least = row["n"]
     top = sorted(counts.where(F.col("n") >= least).collect(), key=lambda row: (-row["n"], row["word"]))
     common = {row["word"].encode(): row["n"] for row in top}
-    common.setdefault(END, 0)
+    # The end of a document is never looked up in the table of counts, however rare it is.
+    common[END] = sum(row["n"] for row in counts.where(F.col("word") == END.decode()).collect())
     head = [END, *(w for w in common if w != END)][: HEAD_CLASSES * CLASS_WORDS]
     sums = counts.groupBy(ending.alias("ending")).agg(F.sum("n").alias("n"), F.count("*").alias("types")).collect()
     total = np.ones(ENDING_CLASSES)

@@ -214,6 +214,12 @@ def test_network_learns_from_all_documents(spark):
     assert language_model.fit_network(training, vocabulary, 0).text_chances(text)[0] > 0.9 * unlearned
 
 
+def test_end_of_document_counts_among_more_frequent_words(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "COMMON_WORDS", 3)
+    counts = language_model.corpus_counts(spark.createDataFrame([("a a b b c c d d",)], "text string"))
+    assert language_model.build_vocabulary(counts).common[language_model.END] == 1
+
+
 def test_network_gradient_and_normalisation():
     network = language_model.GatedNetwork()
     network.weights = {k: v.astype(np.float64) for k, v in network.weights.items()}
