@@ -15,6 +15,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from docweave.llm import decontamination, language_model, mixing, simhash, token_counts, token_files, toxicity
 from docweave.llm.common import row_sample
 from docweave.llm.encoding import WordEncoder, read_definition
@@ -121,6 +122,14 @@ def test_simhash_groups_match_all_pairs(docs):
     assert simhash.simhash_groups(docs.where("false")).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_ids(spark):
+    one, two, three = (" ".join(WORDS[k : k + 20]) for k in (0, 20, 40))
+    rows = [(7, one), (7, one), (3, one), (None, one), (None, two), (None, two), (5, three), (5, two + " " + three)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = Counter(map(tuple, corpus_pipeline.remove_near_duplicates(spark, docs, "").collect()))
+    assert got == Counter([(3, one), (None, two), *rows[6:]])
+
+
 @pytest.mark.parametrize("radius", [0, 1, 4, 7])
 def test_bit_sliced_comparison_and_block_masks_find_every_link(radius):
     random = np.random.default_rng(radius)
