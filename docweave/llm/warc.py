@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docweave.llm.common import saved
+
 # Shorter payloads are always stored; a revisit record would not be smaller.
 LEAST_REVISIT_BYTES = 100
 CRLF = "\r\n"
@@ -50,7 +52,7 @@ def write_archives(pages: DataFrame, location: str, date: str, records_per_file:
     Of captures with equal payloads of at least 100 bytes, the one with the
     smallest `page_id` is stored in full and the others refer to it. A null
     payload is an empty one, a null URL is empty, and line ends in a URL are
-    written `%0A`. Rows equal in all three columns are one capture.
+    written `%0A`. Rows equal in all three columns are captures of their own.
     """
     payload = F.coalesce(F.col("html").cast("string"), F.lit(""))
     url = F.regexp_replace(F.coalesce(F.col("url").cast("string"), F.lit("")), "[\r\n]", "%0A")
@@ -61,6 +63,13 @@ def write_archives(pages: DataFrame, location: str, date: str, records_per_file:
     order = F.struct(F.col("page_id").isNull(), "page_id", "capture")
     repeated = rows.where(F.octet_length("payload") >= LEAST_REVISIT_BYTES).groupBy("digest")
     repeated = repeated.agg(F.min(order).alias("first"), F.count("*").alias("n")).where("n > 1")
+    # Equal rows get numbers, so that each has its own record ids. They are counted first, as few tables have any.
+    equal = saved(rows.groupBy("capture").agg(F.count("*").alias("times")).where("times > 1"), "equal-pages")
+    copies = rows.join(equal, "capture").dropDuplicates(["capture"])
+    copies = copies.withColumn("number", F.explode(F.sequence(F.lit(1).cast("long"), "times")))
+    numbered = F.when(F.col("number") == 1, F.col("capture")).otherwise(F.concat_ws("-", "capture", F.col("number").cast("string")))
+    copies = copies.withColumn("capture", numbered).select(*rows.columns)
+    rows = rows.join(equal, "capture", "left_anti").select(*rows.columns).union(copies)
     rows = rows.join(repeated.select("digest", F.col("first.capture").alias("original")), "digest", "left")
 
     http = F.concat(

@@ -103,6 +103,14 @@ def test_archives_give_back_every_capture(spark, scratch):
     assert all(gzip.open(f"{scratch}/w/{n}").read(8) == b"WARC/1.1" for n in names)
 
 
+def test_equal_pages_keep_their_own_records(spark, scratch):
+    rows = [(1, "http://a.b", "x" * 200)] * 3 + [(2, "http://a.b", "short")] * 2 + [(3, "http://a.b", "x" * 200)]
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{scratch}/w", "2026-01-01T00:00:00Z")
+    got = warc.archived_pages(warc.captures(warc.read_records(spark, f"{scratch}/w"))).collect()
+    found = sorted((r["page_id"], r["record_type"], r["refers_to"] or 0) for r in got)
+    assert found == [(1, "response", 0), (1, "revisit", 1), (1, "revisit", 1), (2, "response", 0), (2, "response", 0), (3, "revisit", 1)]
+
+
 def test_empty_page_table(spark, scratch):
     warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch}/w", "2026-01-01T00:00:00Z")
     assert warc.captures(warc.read_records(spark, f"{scratch}/w")).count() == 0
