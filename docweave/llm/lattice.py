@@ -129,7 +129,8 @@ def similar_vector_groups(
     Vectors that are null, empty, all zero, or hold null or non-finite numbers
     link with nothing; neither do vectors of different lengths. Equal vectors
     are compared once, for all their copies. Rows that share a `vec_id` are
-    rows of one group.
+    rows of one group. Rows without one link as well; a group of such rows only
+    has no `component_id`.
     """
     sound = F.col("embedding").isNotNull() & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     sound = F.coalesce(sound & F.exists("embedding", lambda x: x != 0), F.lit(False))
@@ -137,7 +138,10 @@ def similar_vector_groups(
     rows = rows.withColumn("content", F.when(F.col("vector").isNotNull(), F.xxhash64("vector")))
     distinct = rows.where("vector is not null").groupBy("content", "vector")
     distinct = distinct.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    distinct = saved(distinct, "vectors")
+    # Vectors without any id are numbered after the largest one, so that they never name a group that has an id.
+    largest = rows.agg(F.max("vec_id")).first()[0] or 0
+    unnamed = F.lit(largest + 1).cast("long") + F.monotonically_increasing_id()
+    distinct = saved(distinct.withColumn("node", F.coalesce("node", unnamed)), "vectors")
 
     def file_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,6 +185,7 @@ def similar_vector_groups(
         (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "node").alias("component_id"),
     )
+    known = known.withColumn("component_id", F.when(F.col("component_id") <= largest, F.col("component_id")))
     result = rows.drop("vector").join(known, "content", "left")
     component = F.coalesce("component_id", "vec_id")
     return result.select(

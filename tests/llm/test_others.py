@@ -44,6 +44,14 @@ def test_vector_groups_match_all_pairs(spark, monkeypatch):
     assert {r["vec_id"]: tuple(r)[1:] for r in got} == {i: (len(linked[i]), group[i], group[i] == i) for i, _ in rows}
 
 
+def test_vectors_without_an_id_join_groups(spark):
+    a, near, other = [1.0, 0.0, 0.0], [1.0, 0.01, 0.0], [0.0, 0.0, 1.0]
+    rows = [(None, a), (7, near), (8, near), (None, other), (None, [0.0, 0.01, 1.0]), (9, [0.0, 1.0, 0.0])]
+    got = lattice.similar_vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    found = sorted((r["vec_id"] or 0, r["n_links"], r["component_id"] or 0) for r in got)
+    assert found == [(0, 1, 0), (0, 1, 0), (0, 2, 7), (7, 2, 7), (8, 2, 7), (9, 0, 9)]
+
+
 def test_nearest_lattice_point_is_nearest():
     steps = lattice.shortest_vectors()
     assert len(steps) == 240 and np.allclose((steps**2).sum(1), 2)
