@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docweave.llm import toxicity
+from docweave.llm.centroids import cluster_report, cluster_vectors
 from docweave.llm.common import read_table
 from docweave.llm.decontamination import contamination_report
 from docweave.llm.encoding import tokenizer_file
 from docweave.llm.language_model import language_model_scores
 from docweave.llm.lattice import similar_vector_groups
 from docweave.llm.mixing import mix_sources
+from docweave.llm.sharding import shard_report
 from docweave.llm.simhash import simhash_groups
 from docweave.llm.token_counts import prefix_token_counts, total_tokens, words_within
 from docweave.llm.token_files import token_file_documents, write_token_files
@@ -20,6 +22,7 @@ from docweave.session import new_work_dir
 
 TOKENIZER = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
+SHARDS = 40
 
 
 def token_files_of(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -91,3 +94,13 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark passages found in every document."""
     return contamination_report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every embedding, with the sums of distances and a digest of its centroid."""
+    return cluster_report(*cluster_vectors(read_table(spark, data_dir, "embeddings")))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and slot of every document; all shards hold the same mixture of sources."""
+    return shard_report(read_table(spark, data_dir, "documents"), SHARDS)

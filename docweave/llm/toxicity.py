@@ -133,8 +133,9 @@ def fit_toxicity(
     """
     own_id = [name for name in labelled.columns if name == "doc_id"]
     labelled = labelled.where("toxic is not null").select(*own_id, F.coalesce("text", F.lit("")).alias("text"), "toxic")
-    sample = row_sample(labelled, sample_rows, seed=7).select("text", "toxic")
-    sample = saved(sample.repartition(F.xxhash64("text")), "labelled")
+    sample = row_sample(labelled, sample_rows, seed=7)
+    # Equal texts are dealt one by one, by their ids.
+    sample = saved(sample.repartition(F.xxhash64(*sample.columns)).select("text", "toxic"), "labelled")
     totals = {row["toxic"] > 0: row["count"] for row in sample.groupBy("toxic").count().collect()}
     toxic_rows, clean_rows = totals.get(True, 0), totals.get(False, 0)
 
@@ -191,10 +192,15 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return map_batches(docs, run, docs.schema)
 
 
-def learning_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """`doc_id`, `text` and `toxic` of the documents whose labels may be learned from; one document in four is held out."""
-    labels = labels.select(F.col("doc_id").alias("_id"), "toxic").where(~held_out(F.col("_id")))
-    return docs.join(labels, docs.doc_id == F.col("_id")).select(docs.doc_id, docs.text, "toxic")
+def learning_rows(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """`doc_id`, `text` and `toxic` of about `sample_rows` documents whose labels may be learned from; one in four is held out.
+
+    The labels are picked first, by a hash, and sent to the documents, so no text is shuffled.
+    """
+    labels = labels.select(F.col("doc_id").alias("_id"), "toxic").where(~held_out(F.col("_id")) & F.col("toxic").isNotNull())
+    picked = row_sample(labels.distinct(), sample_rows, seed=7)
+    # About `sample_rows` pairs of an id and a label, however many labels there are.
+    return docs.select("doc_id", "text").join(F.broadcast(picked), F.col("doc_id") == F.col("_id")).drop("_id")
 
 
 def held_out(doc_id: Column) -> Column:
