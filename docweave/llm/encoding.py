@@ -8,7 +8,9 @@ tokenizer encodes whole texts.
 
 from __future__ import annotations
 
+import json
 import os
+import string
 import struct
 from collections.abc import Iterator
 from itertools import accumulate, pairwise
@@ -21,6 +23,9 @@ from tokenizers import Tokenizer
 _PROBES = ("One two", "one  two\n\tthree.", "it's 12 o'clock - isn't it ?", "a b\r\n\r\nc ", " x é, ü")
 # Words encoded in one go; more only make the joined texts longer.
 _JOINED_WORDS = 500
+# Texts whose words are held at once, in bytes.
+_GROUP_BYTES = 4 << 20
+_PUNCTUATION = string.punctuation.encode()
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -33,6 +38,11 @@ def read_definition(path: str) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
+def without_normalizer(definition: str) -> Tokenizer:
+    """The tokenizer for texts that its normalizer would leave as they are."""
+    return Tokenizer.from_str(json.dumps({**json.loads(definition), "normalizer": None}))
+
+
 class WordEncoder:
     """Encodes UTF-8 texts to little-endian 32-bit ids, without added special tokens."""
 
@@ -44,9 +54,24 @@ class WordEncoder:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.capacity = capacity
+        # Words in use, and those of an earlier time, which are taken over when they occur again.
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         whole = self._ids([p.encode() for p in _PROBES])
         self.by_word = whole == [b"".join(self._ids(p.encode().split())) for p in _PROBES]
+        self.plain = self.tokenizer
+        self.lowers = self.parts_tails = False
+        if self.by_word and self.tokenizer.normalizer and self.tokenizer.pre_tokenizer:
+            normalize, pieces = self.tokenizer.normalizer.normalize_str, self.tokenizer.pre_tokenizer.pre_tokenize_str
+            kept = string.ascii_lowercase + string.digits + string.punctuation
+            self.lowers = normalize(string.ascii_uppercase) == string.ascii_lowercase and normalize(kept) == kept
+            # A letter or digit never shares a piece with the punctuation behind it, and pieces are encoded one by one.
+            ends = (letter + mark for letter in string.ascii_lowercase + string.digits for mark in string.punctuation)
+            self.parts_tails = self.lowers and all([p for p, _ in pieces(end)] == list(end) for end in ends)
+        if self.lowers:
+            self.plain = without_normalizer(definition)
+            self.plain.no_padding()
+            self.plain.no_truncation()
 
     @classmethod
     def of(cls, definition: str) -> WordEncoder:
@@ -65,32 +90,60 @@ class WordEncoder:
                 found.append(struct.pack(f"<{len(ids)}I", *ids))
         return found
 
-    def _ids_by_word(self, words: list[bytes]) -> list[bytes]:
+    def _ids_by_word(self, tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
         """Ids of each word. Words are encoded as one text, and each token goes to the word where it starts."""
         found = []
         for at in range(0, len(words), _JOINED_WORDS):
-            part = [w.decode("utf-8") for w in words[at : at + _JOINED_WORDS]]
-            encoding = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
+            text = b" ".join(words[at : at + _JOINED_WORDS]).decode("utf-8")
+            encoding = tokenizer.encode(text, add_special_tokens=False)
             ids = np.array(encoding.ids, "<u4").tobytes()
-            word_starts = list(accumulate((len(w) + 1 for w in part), initial=0))
+            word_starts = list(accumulate((len(w) + 1 for w in text.split(" ")), initial=0))
             token_starts = np.array([start for start, _ in encoding.offsets], np.int64)
             bounds = (4 * np.searchsorted(token_starts, word_starts)).tolist()
             found += [ids[a:b] for a, b in pairwise(bounds)]
         return found
 
-    def _learn(self, texts: list[bytes]) -> None:
-        """Put every word of the texts into the word table."""
-        new = set().union(*(set(text.split()).difference(self.known) for text in texts))
-        if len(self.known) + len(new) > self.capacity:
-            self.known.clear()
-            new = set().union(*(text.split() for text in texts))
-        words = list(new)
-        self.known.update(zip(words, self._ids_by_word(words), strict=True))
+    def _encode(self, words: set[bytes]) -> dict[bytes, bytes]:
+        """Ids of new words. Many differ only in case and punctuation from others, and share their ids."""
+        order = list(words)
+        lower = b" ".join(order).lower().split(b" ") if self.lowers else order
+        stems = [word.rstrip(_PUNCTUATION) for word in lower] if self.parts_tails else lower
+        # Behind other characters than ASCII letters and digits, punctuation may belong to a longer piece.
+        stems = [stem if stem and stem[-1] < 128 else word for stem, word in zip(stems, lower, strict=True)]
+        tails = [word[len(stem) :] for stem, word in zip(stems, lower, strict=True)]
+        missing = set(stems).union(tails).difference(self.known, [b""])
+        plain = [word for word in missing if self.lowers and word.isascii()]
+        other = list(missing.difference(plain))
+        ids = dict(zip(plain, self._ids_by_word(self.plain, plain), strict=True))
+        ids.update(zip(other, self._ids_by_word(self.tokenizer, other), strict=True))
+        ids[b""] = b""
+        ids.update((part, self.known[part]) for part in set(stems).union(tails).difference(ids))
+        return {word: ids[stem] + ids[tail] for word, stem, tail in zip(order, stems, tails, strict=True)}
+
+    def _learn(self, words: set[bytes]) -> dict[bytes, bytes]:
+        """Ids of words that are not in the table, which they then join."""
+        if len(self.known) + len(words) > self.capacity // 2:
+            self.older, self.known = self.known, {}
+        found = {word: self.older[word] for word in words & self.older.keys()}
+        found.update(self._encode(words.difference(found)))
+        self.known.update(found)
+        return found
 
     def word_ids(self, texts: list[bytes]) -> Iterator[list[bytes]]:
         """Per text, the ids of each word in order. Only for tokenizers that encode word by word."""
-        self._learn(texts)
-        return (list(map(self.known.__getitem__, text.split())) for text in texts)
+        ends = list(accumulate(map(len, texts)))
+        at = 0
+        while at < len(texts):
+            start, limit = at, (ends[at - 1] if at else 0) + _GROUP_BYTES
+            at += 1
+            while at < len(texts) and ends[at] <= limit:
+                at += 1
+            group = [text.split() for text in texts[start:at]]
+            found = [list(map(self.known.get, words)) for words in group]
+            pairs = zip(group, found, strict=True)
+            new = self._learn({word for words, ids in pairs for word, known in zip(words, ids, strict=True) if known is None})
+            for words, ids in zip(group, found, strict=True):
+                yield [new[word] if known is None else known for word, known in zip(words, ids, strict=True)]
 
     def text_ids(self, texts: list[bytes]) -> Iterator[bytes]:
         """Ids of each whole text."""
