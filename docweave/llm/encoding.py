@@ -59,6 +59,8 @@ class WordEncoder:
         self.older: dict[bytes, bytes] = {}
         whole = self._ids([p.encode() for p in _PROBES])
         self.by_word = whole == [b"".join(self._ids(p.encode().split())) for p in _PROBES]
+        # Special tokens as they may stand in a text; words that hold one are encoded as they are.
+        self.marks = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.plain = self.tokenizer
         self.lowers = self.parts_tails = False
         if self.by_word and self.tokenizer.normalizer and self.tokenizer.pre_tokenizer:
@@ -105,8 +107,11 @@ class WordEncoder:
 
     def _encode(self, words: set[bytes]) -> dict[bytes, bytes]:
         """Ids of new words. Many differ only in case and punctuation from others, and share their ids."""
-        order = list(words)
-        lower = b" ".join(order).lower().split(b" ") if self.lowers else order
+        text = b" ".join(words).lower()
+        marks = [mark for mark in self.marks if mark in text]
+        marked = [word for word in words if any(mark in word.lower() for mark in marks)] if marks else []
+        order = list(words.difference(marked))
+        lower = list(map(bytes.lower, order)) if self.lowers else order
         stems = [word.rstrip(_PUNCTUATION) for word in lower] if self.parts_tails else lower
         # Behind other characters than ASCII letters and digits, punctuation may belong to a longer piece.
         stems = [stem if stem and stem[-1] < 128 else word for stem, word in zip(stems, lower, strict=True)]
@@ -118,7 +123,9 @@ class WordEncoder:
         ids.update(zip(other, self._ids_by_word(self.tokenizer, other), strict=True))
         ids[b""] = b""
         ids.update((part, self.known[part]) for part in set(stems).union(tails).difference(ids))
-        return {word: ids[stem] + ids[tail] for word, stem, tail in zip(order, stems, tails, strict=True)}
+        found = {word: ids[stem] + ids[tail] for word, stem, tail in zip(order, stems, tails, strict=True)}
+        found.update(zip(marked, self._ids_by_word(self.tokenizer, marked), strict=True))
+        return found
 
     def _learn(self, words: set[bytes]) -> dict[bytes, bytes]:
         """Ids of words that are not in the table, which they then join."""

@@ -36,6 +36,8 @@ MIN_WORDS = 24
 TIMES = 3
 # Words by which the tiles of low octaves advance; those of higher octaves are longer.
 TILE_WORDS = 8192
+# Texts from this length on have their tiles dealt over the tasks; the tiles of others are solved where they are cut.
+SPREAD_BYTES = 1 << 20
 RUNS = "array<struct<start: long, length: long, period: long>>"
 _TILES = pa.schema([("key", pa.string()), ("low", pa.int64()), ("start", pa.int64()), ("words", pa.large_binary())])
 _TILE_COLUMNS = "key string, low long, start long, words binary"
@@ -76,10 +78,9 @@ def cut(batches: Iterator[pa.RecordBatch], min_words: int, times: int, tile_word
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number and of its inverse modulo 2^64."""
     number = 0x9E3779B97F4A7C15
-    return tuple(
-        np.multiply.accumulate(np.concatenate([[1], np.full(size - 1, n)]).astype(np.uint64))
-        for n in (number, pow(number, -1, 1 << 64))
-    )
+    factors = np.full((2, size), [[number], [pow(number, -1, 1 << 64)]], np.uint64)
+    factors[:, 0] = 1
+    return tuple(np.multiply.accumulate(factors, axis=1))
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
@@ -167,13 +168,18 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(doc_id.alias("doc_id"), text.alias("_text"), key.alias("_key"))
 
 
-def find_runs(keyed_docs: DataFrame, min_words: int = MIN_WORDS, times: int = TIMES, tile_words: int = TILE_WORDS) -> DataFrame:
+def find_runs(
+    keyed_docs: DataFrame,
+    min_words: int = MIN_WORDS,
+    times: int = TIMES,
+    tile_words: int = TILE_WORDS,
+    spread_bytes: int = SPREAD_BYTES,
+) -> DataFrame:
     """`_key` and `runs` (start, length, period; sorted by start, then period) of every document that has any."""
     if times < 3 or min_words < times:
         raise ValueError("a run needs at least 3 periods and as many words")
     base = min_words // times
-    # A word takes at least two bytes with its separator, so a short text has one tile per octave.
-    long_text = F.octet_length("_text") > 2 * tile_words
+    long_text = F.octet_length("_text") >= spread_bytes
     texts = keyed_docs.select("_key", "_text")
     near = texts.where(~long_text).mapInArrow(lambda b: solve(cut(b, min_words, times, tile_words), base), _FRAGMENTS)
     far = texts.where(long_text).mapInArrow(lambda b: cut(b, min_words, times, tile_words), _TILE_COLUMNS)
@@ -194,17 +200,17 @@ def find_runs(keyed_docs: DataFrame, min_words: int = MIN_WORDS, times: int = TI
     return smallest.groupBy(F.col("key").alias("_key")).agg(runs.alias("runs"))
 
 
-def collapse_runs(docs: DataFrame, min_words: int = MIN_WORDS, times: int = TIMES, tile_words: int = TILE_WORDS) -> DataFrame:
+def collapse_runs(docs: DataFrame, **options: int) -> DataFrame:
     """`doc_id`, `runs` and `collapsed`, the text without the repeats, of every row of `docs`.
 
     Words are separated by ASCII white space and joined by one space in
     `collapsed`. A word goes if a run contains it after the run's first period.
     A null or empty text has no runs and collapses to an empty one. Repeated
     rows each get their result. Other columns are not read. An empty table
-    gives an empty one.
+    gives an empty one. `options` are those of `find_runs`.
     """
     texts = keyed(docs)
-    runs = saved(find_runs(texts, min_words, times, tile_words), "runs")
+    runs = saved(find_runs(texts, **options), "runs")
 
     def collapse(batch: pa.RecordBatch) -> pa.RecordBatch:
         left = []

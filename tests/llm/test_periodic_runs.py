@@ -39,11 +39,11 @@ def texts() -> list[str | None]:
     return made
 
 
-@pytest.mark.parametrize("tile_words", [64, periodic_runs.TILE_WORDS])
-def test_runs_match_a_search_of_every_period(spark, tile_words):
+@pytest.mark.parametrize("options", [{"tile_words": 64, "spread_bytes": 600}, {}])
+def test_runs_match_a_search_of_every_period(spark, options):
     rows = [(k % 7 or None, text, "own", 5) for k, text in enumerate(texts())]
     docs = spark.createDataFrame([*rows, rows[-1]], "doc_id long, text string, runs string, _key int").repartition(3)
-    got = periodic_runs.collapse_runs(docs, tile_words=tile_words).collect()
+    got = periodic_runs.collapse_runs(docs, **options).collect()
     want = []
     for doc_id, text, *_ in [*rows, rows[-1]]:
         words = (text or "").encode().split()
@@ -67,3 +67,13 @@ def test_report_of_runs(spark):
 
 def test_empty_table_has_no_runs(spark):
     assert periodic_runs.collapse_runs(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_few_places_are_searched_word_by_word(monkeypatch):
+    calls = []
+    search = periodic_runs.z_function
+    monkeypatch.setattr(periodic_runs, "z_function", lambda words: calls.append(1) or search(words))
+    words = np.random.default_rng(1).integers(0, 1000, 50_000)
+    assert not len(periodic_runs.shifted_matches(words, 8, 8)) and not calls
+    words[20_000:20_090] = np.resize(words[20_000:20_010], 90)
+    assert periodic_runs.shifted_matches(words, 8, 8).tolist() == [[10, 20_000, 20_080]] and len(calls) < 40
