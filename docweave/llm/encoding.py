@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 # Texts whose ids show whether words are encoded by themselves.
 _PROBES = ("One two", "one  two\n\tthree.", "it's 12 o'clock - isn't it ?", "a b\r\n\r\nc ", " x é, ü")
 # Words encoded in one go; more only make the joined texts longer.
-_JOINED_WORDS = 500
+_JOINED_WORDS = 50
 # Texts whose words are held at once, in bytes.
 _GROUP_BYTES = 4 << 20
 _PUNCTUATION = string.punctuation.encode()
@@ -66,7 +66,7 @@ class WordEncoder:
         if self.by_word and self.tokenizer.normalizer and self.tokenizer.pre_tokenizer:
             normalize, pieces = self.tokenizer.normalizer.normalize_str, self.tokenizer.pre_tokenizer.pre_tokenize_str
             kept = string.ascii_lowercase + string.digits + string.punctuation
-            self.lowers = normalize(string.ascii_uppercase) == string.ascii_lowercase and normalize(kept) == kept
+            self.lowers = normalize(kept + string.ascii_uppercase) == kept + string.ascii_lowercase
             # A letter or digit never shares a piece with the punctuation behind it, and pieces are encoded one by one.
             ends = (letter + mark for letter in string.ascii_lowercase + string.digits for mark in string.punctuation)
             self.parts_tails = self.lowers and all([p for p, _ in pieces(end)] == list(end) for end in ends)

@@ -225,7 +225,8 @@ def collapse_runs(docs: DataFrame, **options: int) -> DataFrame:
         columns = [batch["doc_id"], batch["runs"], pa.array(left, pa.binary()).cast(pa.string())]
         return pa.RecordBatch.from_arrays(columns, ["doc_id", "runs", "collapsed"])
 
-    found = texts.join(runs, "_key", "left").select("doc_id", "_text", F.coalesce("runs", F.array().cast(RUNS)).alias("runs"))
+    # Runs grow with the documents, so they are never sent to every task.
+    found = texts.join(runs.hint("merge"), "_key", "left").select("doc_id", "_text", F.coalesce("runs", F.array().cast(RUNS)).alias("runs"))
     return map_batches(found, collapse, f"doc_id long, runs {RUNS}, collapsed string")
 
 
