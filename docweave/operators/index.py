@@ -3,7 +3,7 @@
 An index entry is one distinct chunk id: `chunk_id, chunked_text, sources
 array<struct<path, chunk_index>>` (sorted), `embedding array<float>` and
 `embedder_id`. Index versions are written as new folders and published only
-once complete (`sources.tables`), because Parquet tables cannot be updated in
+once complete (`sources.buckets`), because Parquet tables cannot be updated in
 place.
 
 A sync applies chunk-level inserts and deletes: a delete removes one source,
@@ -95,6 +95,14 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return changes.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "seq")
 
 
+def effective_changes(index: DataFrame, changes: DataFrame) -> DataFrame:
+    """The changes that `index` does not show yet: inserts of absent sources and deletes of present ones."""
+    source = F.explode("sources").alias("s")
+    held = index.select("chunk_id", source).select("chunk_id", "s.path", "s.chunk_index", F.lit(True).alias("_held"))
+    found = latest_changes(changes).join(held, CHANGE_IDENTITY, "left")
+    return found.where((F.col("change_type") == "insert") != F.coalesce("_held", F.lit(False))).drop("_held")
+
+
 def sync_index(index: DataFrame, changes: DataFrame, embedder) -> DataFrame:
     """The index after applying chunk changes; embeds only chunk ids not yet indexed.
 

@@ -11,7 +11,7 @@ from docweave.operators.embedding import HashingEmbedder
 from docweave.operators.index import build_index, chunk_changes, index_drift, index_entries, sync_index
 from docweave.plans.ingest import ChunkSettings, ingest, stage_counts
 from docweave.sources.files import listing_files, require_files, scan_files
-from docweave.sources.tables import read_version, write_version
+from docweave.sources.buckets import open_buckets, write_buckets
 from docweave.streaming.index import publish_changes, start_triggered_sync
 
 EMB = HashingEmbedder(256)
@@ -117,12 +117,12 @@ def test_triggered_sync_resumes(spark, scratch):
     index_loc = os.path.join(scratch, "index")
     log = os.path.join(scratch, "log")
     ck = os.path.join(scratch, "ck")
-    write_version(index_entries(old, EMB), index_loc, 0)
+    write_buckets(index_entries(old, EMB), index_loc, "chunk_id", bucket_rows=2)
     publish_changes(chunk_changes(old, mid), log, 1)
     start_triggered_sync(spark, log, index_loc, ck, EMB).awaitTermination()
-    assert _canon(read_version(spark, index_loc)) == _canon(index_entries(mid, EMB))
+    assert _canon(open_buckets(spark, index_loc).read(spark)) == _canon(index_entries(mid, EMB))
     publish_changes(chunk_changes(mid, final), log, 2)
     start_triggered_sync(spark, log, index_loc, ck, EMB).awaitTermination()
-    assert _canon(read_version(spark, index_loc)) == _canon(index_entries(final, EMB))
+    assert _canon(open_buckets(spark, index_loc).read(spark)) == _canon(index_entries(final, EMB))
     start_triggered_sync(spark, log, index_loc, ck, EMB).awaitTermination()
-    assert _canon(read_version(spark, index_loc)) == _canon(index_entries(final, EMB))
+    assert _canon(open_buckets(spark, index_loc).read(spark)) == _canon(index_entries(final, EMB))
