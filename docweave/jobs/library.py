@@ -18,14 +18,13 @@ from docweave.session import new_work_dir
 from docweave.sources.tables import overwrite_table
 
 DEFAULT_QUESTION = "Which gifts may be accepted under the code of conduct?"
-ANSWER_TASKS = 8
 
 
 def questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "questions").select("question_id", "question")
 
 
-def answer_question_batch_job(spark: SparkSession, data_dir: str, n_tasks: int = ANSWER_TASKS) -> DataFrame:
+def answer_question_batch_job(spark: SparkSession, data_dir: str, n_tasks: int | None = None) -> DataFrame:
     """Answer every question from the library index; the answers are stored and read back."""
     index, work = library_index(spark, data_dir)
     return answer_and_store(questions(spark, data_dir), index, DEFAULT_EMBEDDER, f"{work}/answers", n_tasks=n_tasks)
