@@ -29,7 +29,7 @@ def _matrix(values) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in values]) if len(values) else np.zeros((0, 0))
 
 
-def _normalized(m: np.ndarray) -> np.ndarray:
+def normalized(m: np.ndarray) -> np.ndarray:
     n = np.sqrt(np.einsum("ij,ij->i", m, m))
     n[n == 0] = 1.0
     return m / n[:, None]
@@ -96,7 +96,7 @@ def _assign_column(vec_col: str, centres: np.ndarray, previous: np.ndarray | Non
     def assign(vs: pd.Series) -> pd.DataFrame:
         m = _matrix(vs.tolist())
         if normalize:
-            m = _normalized(m)
+            m = normalized(m)
         cell, dist = nearest(m, centres)
         prev = nearest(m, previous)[0] if previous is not None else np.full(len(cell), -1)
         return pd.DataFrame({"cell": cell.astype("int32"), "distance": dist, "previous": prev.astype("int32")})
@@ -151,6 +151,21 @@ def train_cells(
         data.unpersist()
 
 
+def sampled_cells(vectors: np.ndarray, n_cells: int, max_rounds: int = 20) -> tuple[np.ndarray, np.ndarray]:
+    """k-means centres of a sample small enough for one process, and the number of vectors in each cell."""
+    centres, cells = vectors[:n_cells].copy(), None
+    for _ in range(max_rounds):
+        now, _ = nearest(vectors, centres)
+        if cells is not None and (now == cells).all():
+            break
+        cells = now
+        sums = np.zeros_like(centres)
+        np.add.at(sums, cells, vectors)
+        sizes = np.bincount(cells, minlength=len(centres))
+        centres[sizes > 0] = sums[sizes > 0] / sizes[sizes > 0, None]
+    return centres, np.bincount(cells, minlength=len(centres))
+
+
 def _round_partials(data: DataFrame, centres: np.ndarray, previous: np.ndarray | None):
     """One k-means pass: per-cell counts, changed assignments and vector sums.
 
@@ -208,7 +223,7 @@ def unit_length_column(vec_col: str):
     @F.pandas_udf(ArrayType(DoubleType()))
     def unit(vs: pd.Series) -> pd.Series:
         m = _matrix(vs.tolist())
-        return pd.Series(list(_normalized(m))) if m.size else pd.Series([[] for _ in range(len(vs))])
+        return pd.Series(list(normalized(m))) if m.size else pd.Series([[] for _ in range(len(vs))])
 
     return unit(F.col(vec_col))
 
@@ -247,7 +262,7 @@ def probe_cells_column(vec_col: str, centres: np.ndarray, n_probe: int, normaliz
         if m.size == 0:
             return pd.Series([[] for _ in range(len(vs))])
         if normalize:
-            m = _normalized(m)
+            m = normalized(m)
         return pd.Series([list(map(int, r)) for r in nearest_centres(m, centres, n_probe)[0]])
 
     return probe(F.col(vec_col))

@@ -69,14 +69,26 @@ def check_embedder(index: DataFrame, embedder) -> None:
         raise ValueError(f"index made by embedder {found}, not {embedder.id!r}")
 
 
+def changed_paths(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Paths whose chunks differ between two chunk tables, told from one digest per file."""
+
+    def digests(chunks: DataFrame, name: str) -> DataFrame:
+        place = F.concat_ws(":", F.col("chunk_index").cast("string"), "chunk_id")
+        return chunks.groupBy("path").agg(F.md5(F.concat_ws(",", F.sort_array(F.collect_set(place)))).alias(name))
+
+    both = digests(old, "_old").join(digests(new, "_new"), "path", "full_outer")
+    return both.where(~F.col("_old").eqNullSafe(F.col("_new"))).select("path")
+
+
 def chunk_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Row-level inserts and deletes that turn chunk table `old` into `new`.
 
-    A chunk row is identified by (path, chunk_index, chunk_id). One full outer
-    join on the identity shuffles each side once.
+    A chunk row is identified by (path, chunk_index, chunk_id). Only rows of
+    files whose digests differ, and so only their texts, are joined on it.
     """
-    o = old.select(*CHANGE_IDENTITY, F.col("chunked_text").alias("_old_text")).distinct()
-    n = new.select(*CHANGE_IDENTITY, F.col("chunked_text").alias("_new_text")).distinct()
+    changed = changed_paths(old, new)
+    o = old.join(changed, "path", "left_semi").select(*CHANGE_IDENTITY, F.col("chunked_text").alias("_old_text")).distinct()
+    n = new.join(changed, "path", "left_semi").select(*CHANGE_IDENTITY, F.col("chunked_text").alias("_new_text")).distinct()
     j = o.join(n, CHANGE_IDENTITY, "full_outer")
     return j.where(F.col("_old_text").isNull() | F.col("_new_text").isNull()).select(
         F.when(F.col("_old_text").isNull(), F.lit("insert")).otherwise(F.lit("delete")).alias("change_type"),

@@ -10,15 +10,19 @@ cell gives exactly the exhaustive search.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docweave.operators.cells import assign_cells, centre_matrix, probe_cells_column, train_cells
+from docweave.operators.cells import assign_cells, centre_matrix, normalized, probe_cells_column, sampled_cells
 from docweave.operators.retrieval import attach_chunks, embed_questions, text_key
 from docweave.operators.search import topk_join
 from docweave.session import new_work_dir
 from docweave.sources.tables import overwrite_table
 
+# Entries that the cells of an index are learned from, about.
+TRAINING_ROWS = 20_000
+
 
 def cell_index(index: DataFrame, cells: DataFrame, location: str | None = None, normalize: bool = True) -> DataFrame:
     """The index with a `cell` column; written partitioned by cell when a location is given."""
@@ -98,9 +102,21 @@ def indexed_knn_join(
     )
 
 
-def train_index_cells(index: DataFrame, n_cells: int = 16, max_rounds: int = 20) -> DataFrame:
-    """k-means cells over the unit-length embeddings of an index."""
-    return train_cells(index.select("chunk_id", "embedding"), n_cells, max_rounds, "chunk_id", normalize=True)
+def train_index_cells(index: DataFrame, n_cells: int = 16, max_rounds: int = 20, sample_rows: int = TRAINING_ROWS) -> DataFrame:
+    """k-means cells over the unit-length embeddings of about `sample_rows` index entries.
+
+    A hash of the chunk id picks the entries, so the cells are the same on every
+    run. Every entry is then assigned to a cell, also those outside the sample.
+    """
+    share = min(1.0, sample_rows / max(index.count(), 1))
+    picked = index.where(F.pmod(F.xxhash64("chunk_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = picked.where(F.size("embedding") > 0).select("chunk_id", "embedding").toArrow().sort_by("chunk_id")
+    rows = []
+    if sample.num_rows:
+        flat = sample["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64)
+        centres, sizes = sampled_cells(normalized(flat.reshape(sample.num_rows, -1)), n_cells, max_rounds)
+        rows = [(cell, centre, int(size)) for cell, (centre, size) in enumerate(zip(centres.tolist(), sizes, strict=True))]
+    return index.sparkSession.createDataFrame(rows, "cell int, centroid array<double>, size bigint")
 
 
 def recall(exact: DataFrame, approx: DataFrame, id_col: str, item_col: str) -> DataFrame:
