@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from docweave.llm import decontamination, language_model, mixing, simhash, token_counts, token_files, toxicity
+from docweave.llm import decontamination, language_model, mixing, queries, simhash, token_counts, token_files, toxicity
 from docweave.llm.common import row_sample
 from docweave.llm.encoding import WordEncoder, read_definition
 
@@ -282,3 +282,22 @@ def test_toxicity_learns_insults_and_not_groups(spark):
     docs = spark.createDataFrame([(1, "Grumblefisch grumblefisch!", "x"), (2, None, "y"), (3, "fine", None)], "doc_id long, text string, score string")
     assert [r["doc_id"] for r in toxicity.drop_toxic(docs, fair).orderBy("doc_id").collect()] == [2, 3]
     assert toxicity.fit_toxicity(labelled.where("false")).score("anything") == pytest.approx(0.5)
+
+
+def test_toxicity_of_a_folder_learns_only_from_open_labels(spark, scratch):
+    """Made-up texts; labels of held-out documents are turned round in the second folder."""
+    random = np.random.default_rng(8)
+    rows = [(k, " ".join(random.choice(WORDS, 20)) + " grumblefisch" * (k % 3 == 0), 7) for k in range(400)]
+    held = [zlib.crc32(str(k).encode()) % 4 == 2 for k, *_ in rows]
+    docs = spark.createDataFrame([*rows, (400, None, 7)], "doc_id long, text string, toxic int")
+    found = []
+    for turned in (False, True):
+        folder = f"{scratch}/{turned}"
+        docs.write.parquet(f"{folder}/documents.parquet")
+        labels = [(k, int((k % 3 == 0) != (turned and h))) for (k, *_), h in zip(rows, held, strict=True)]
+        spark.createDataFrame([*labels, (5, None), (None, 1)], "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+        found.append({r["doc_id"]: r for r in queries.document_toxicity(spark, folder).collect()})
+    assert found[0] == found[1] and len(found[0]) == 401
+    assert [found[0][k]["held_out"] for k in range(400)] == held
+    assert all(r["predicted"] == (r["score"] >= 0.3) for r in found[0].values())
+    assert all(found[0][k]["predicted"] == (k % 3 == 0) for k in range(400))
