@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from docweave.jobs import documents, vectors
 from docweave.jobs.vectors import indexed_neighbours
 from docweave.operators.cells import assign_cells, nearest_centres, train_cells
 from docweave.operators.ivf import probe_topk
@@ -177,3 +179,11 @@ def test_every_cell_probed_is_exact_for_mixed_lengths(spark):
     )
     got = indexed_neighbours(v, 4, n_cells=5, n_probe=5)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, exact.collect()))
+
+
+def test_indexed_search_finds_most_of_the_exact_hits(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    exact = {(r["question_id"], r["chunk_id"]): r["score"] for r in documents.knn_join_job(spark, folder).collect()}
+    near = {(r["question_id"], r["chunk_id"]): r["score"] for r in vectors.indexed_knn_join_job(spark, folder).collect()}
+    found = exact.keys() & near.keys()
+    assert all(near[k] == pytest.approx(exact[k], abs=1e-12) for k in found) and len(found) >= 0.9 * len(exact)
