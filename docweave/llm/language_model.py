@@ -21,7 +21,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import repeat
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +47,8 @@ LEARN_SIDE_BY_SIDE = 128
 GATHERED_TOKENS = 4_000_000
 # Tokens that a step of the weights rests on, at least; the last windows of a long text are gathered.
 STEP_TOKENS = 1500
+# States whose class chances are computed at a time, so that they stay in a core's cache.
+SOFTMAX_ROWS = 1024
 # Blocks in which the weights of all tasks are added up.
 WEIGHT_BLOCKS = 64
 # Texts that one task scores at a time.
@@ -147,8 +149,34 @@ class Descent:
         self.tokens = 0
 
 
+def log_shares(
+    states: np.ndarray, goals: np.ndarray, weights: np.ndarray, bias: np.ndarray, slopes: tuple[np.ndarray, ...] | None = None
+) -> np.ndarray:
+    """Natural log of each goal's share in the softmax of its state; `slopes` of weights, bias and states grow in place.
+
+    Outcomes lie in rows and states in columns, so that sums and maxima run over whole rows at once.
+    """
+    logits = weights.T @ states.T
+    logits += bias[:, None]
+    logits -= logits.max(0)
+    columns = np.arange(len(goals))
+    own = logits[goals, columns]
+    shares = np.exp(logits, out=logits)
+    total = shares.sum(0)
+    if slopes is not None:
+        shares /= total
+        shares[goals, columns] -= 1
+        for slope, more in zip(slopes, ((shares @ states).T, shares.sum(1), shares.T @ weights.T), strict=True):
+            slope += more
+    return own - np.log(total)
+
+
 class GatedNetwork:
-    """A gated recurrent unit with a class-factored softmax, in numpy."""
+    """A recurrent unit with one gate and a class-factored softmax, in numpy.
+
+    Each token gives `gate, fresh = tanh(input + state @ recurrent)`. The share
+    (1 + gate) / 2 of the state is kept, and `fresh` fills the rest.
+    """
 
     def __init__(self, seed: int = 3):
         random = np.random.default_rng(seed)
@@ -158,23 +186,24 @@ class GatedNetwork:
             return random.normal(0, 0.1, shape).astype(np.float32)
 
         self.weights = {
-            "input": normal(n_head + ENDING_CLASSES, 3 * HIDDEN),
-            "gates": normal(HIDDEN, 2 * HIDDEN),
-            "update": normal(HIDDEN, HIDDEN),
+            "input": normal(n_head + ENDING_CLASSES, 2 * HIDDEN),
+            "recurrent": normal(HIDDEN, 2 * HIDDEN),
             "class": normal(HIDDEN, classes),
             "class_bias": np.zeros(classes, np.float32),
             "word": normal(HEAD_CLASSES, HIDDEN, CLASS_WORDS),
             "word_bias": np.zeros((HEAD_CLASSES, CLASS_WORDS), np.float32),
         }
 
-    def advance(self, ids: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-        """One token for each text: the new state and what backpropagation needs."""
-        w = self.weights
-        x = w["input"][ids]
-        gates = 0.5 + 0.5 * np.tanh(0.5 * (x[:, : 2 * HIDDEN] + state @ w["gates"]))
-        keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        fresh = np.tanh(x[:, 2 * HIDDEN :] + (reset * state) @ w["update"])
-        return fresh + keep * (state - fresh), keep, reset, fresh
+    def advance(self, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One token for each text: the new state, and gate and fresh state side by side."""
+        units = state @ self.weights["recurrent"]
+        units += inputs
+        np.tanh(units, out=units)
+        fresh = units[:, HIDDEN:]
+        new = state - fresh
+        new *= 0.5 + 0.5 * units[:, :HIDDEN]
+        new += fresh
+        return new, units
 
     def log_chances(self, states: np.ndarray, targets: np.ndarray, slopes: dict | None = None) -> np.ndarray:
         """Natural log of each target's probability: of its class, and within it for head words.
@@ -182,70 +211,59 @@ class GatedNetwork:
         With `slopes`, adds the gradients there, and the one of the states under `states`.
         """
         w, n_head = self.weights, HEAD_CLASSES * CLASS_WORDS
-        in_head = targets < n_head
-        classes = np.where(in_head, targets // CLASS_WORDS, HEAD_CLASSES + targets - n_head)
-        rows = np.arange(len(targets))
-        logits = states @ w["class"] + w["class_bias"]
-        logits -= logits.max(1, keepdims=True)
-        chances = np.exp(logits)
-        total = chances.sum(1, keepdims=True)
-        found = logits[rows, classes] - np.log(total[:, 0])
+        classes = np.where(targets < n_head, targets // CLASS_WORDS, targets - n_head + HEAD_CLASSES).astype(np.int16)
+        # In order of class, so that the words of each head class lie together.
+        order = np.argsort(classes, kind="stable")
+        states, classes, words = states[order], classes[order], targets[order] % CLASS_WORDS
+        found, moves = np.empty(len(order), states.dtype), None if slopes is None else np.zeros_like(states)
+
+        def add(at: slice, goals: np.ndarray, name: str, k: int | slice) -> np.ndarray:
+            into = None if slopes is None else (slopes[name][k], slopes[f"{name}_bias"][k], moves[at])
+            return log_shares(states[at], goals[at], w[name][k], w[f"{name}_bias"][k], into)
+
+        for start in range(0, len(order), SOFTMAX_ROWS):
+            at = slice(start, start + SOFTMAX_ROWS)
+            found[at] = add(at, classes, "class", slice(None))
+        ends = np.searchsorted(classes, np.arange(HEAD_CLASSES + 1)).tolist()
+        for k, (start, end) in enumerate(pairwise(ends)):
+            if end > start:
+                found[start:end] += add(slice(start, end), words, "word", k)
+        back = np.empty_like(order)
+        back[order] = np.arange(len(order))
         if slopes is not None:
-            chances /= total
-            chances[rows, classes] -= 1
-            slopes["class"] += states.T @ chances
-            slopes["class_bias"] += chances.sum(0)
-            slopes["states"] = chances @ w["class"].T
-        order = np.argsort(np.where(in_head, classes, HEAD_CLASSES), kind="stable")
-        ends = np.searchsorted(np.where(in_head, classes, HEAD_CLASSES)[order], np.arange(HEAD_CLASSES + 1))
-        for k in range(HEAD_CLASSES):
-            at = order[ends[k] : ends[k + 1]]
-            if not len(at):
-                continue
-            words = targets[at] % CLASS_WORDS
-            logits = states[at] @ w["word"][k] + w["word_bias"][k]
-            logits -= logits.max(1, keepdims=True)
-            chances = np.exp(logits)
-            total = chances.sum(1, keepdims=True)
-            found[at] += logits[np.arange(len(at)), words] - np.log(total[:, 0])
-            if slopes is not None:
-                chances /= total
-                chances[np.arange(len(at)), words] -= 1
-                slopes["word"][k] += states[at].T @ chances
-                slopes["word_bias"][k] += chances.sum(0)
-                slopes["states"][at] += chances @ w["word"][k].T
-        return found
+            slopes["states"] = moves[back]
+        return found[back]
 
     def learn(self, window: np.ndarray, targets: np.ndarray, state: np.ndarray, slopes: dict) -> tuple[np.ndarray, float]:
         """Backpropagate through one window (tokens by texts; target -1: none). Returns the last state and the loss."""
-        w, past = self.weights, []
-        for ids in window:
-            new, *gates = self.advance(ids, state)
-            past.append((ids, state, *gates, new))
-            state = new
-        states, flat = np.concatenate([p[-1] for p in past]), targets.reshape(-1)
+        w, steps = self.weights, len(window)
+        states, units = np.empty((steps + 1, *state.shape), state.dtype), np.empty((*window.shape, 2 * HIDDEN), state.dtype)
+        states[0], inputs = state, w["input"][window]
+        for k in range(steps):
+            states[k + 1], units[k] = self.advance(inputs[k], states[k])
+        flat = targets.reshape(-1)
         real = np.flatnonzero(flat >= 0)
-        loss = -self.log_chances(states[real], flat[real], slopes).sum()
-        into = np.zeros_like(states)
+        loss = -self.log_chances(states[1:].reshape(-1, HIDDEN)[real], flat[real], slopes).sum()
+        into = np.zeros((len(flat), HIDDEN), state.dtype)
         into[real] = slopes.pop("states")
-        into = into.reshape(len(window), -1, HIDDEN)
-        later, moves = np.zeros_like(state), np.empty((*window.shape, 3 * HIDDEN), states.dtype)
-        for k in range(len(past) - 1, -1, -1):
-            _, before, keep, reset, fresh, _ = past[k]
-            later = later + into[k]
-            fresh_slope = later * (1 - keep) * (1 - fresh**2)
-            inner = fresh_slope @ w["update"].T
-            gates = np.concatenate([later * (before - fresh) * keep * (1 - keep), inner * before * reset * (1 - reset)], axis=1)
-            moves[k, :, : 2 * HIDDEN], moves[k, :, 2 * HIDDEN :] = gates, fresh_slope
-            later = later * keep + inner * reset + gates @ w["gates"].T
-        moves = moves.reshape(-1, 3 * HIDDEN)
-        before, reset = np.concatenate([p[1] for p in past]), np.concatenate([p[3] for p in past])
-        slopes["update"] += (reset * before).T @ moves[:, 2 * HIDDEN :]
-        slopes["gates"] += before.T @ moves[:, : 2 * HIDDEN]
-        order = np.argsort(window, axis=None, kind="stable")
+        into = into.reshape(steps, -1, HIDDEN)
+        # How the new state moves with what the two tanh take in.
+        keep, moves = 0.5 + 0.5 * units[:, :, :HIDDEN], 1 - units * units
+        moves[:, :, :HIDDEN] *= 0.5 * (states[:-1] - units[:, :, HIDDEN:])
+        moves[:, :, HIDDEN:] *= 1 - keep
+        later, back = np.zeros_like(state), np.ascontiguousarray(w["recurrent"].T)
+        for k in range(steps - 1, -1, -1):
+            later += into[k]
+            moves[k, :, :HIDDEN] *= later
+            moves[k, :, HIDDEN:] *= later
+            later *= keep[k]
+            later += moves[k] @ back
+        moves = moves.reshape(-1, 2 * HIDDEN)
+        slopes["recurrent"] += states[:-1].reshape(-1, HIDDEN).T @ moves
+        order = np.argsort(window.astype(np.int16), axis=None, kind="stable")
         used, starts = np.unique(window.reshape(-1)[order], return_index=True)
         slopes["input"][used] += np.add.reduceat(moves[order], starts)
-        return state, float(loss)
+        return states[-1], float(loss)
 
     def learn_texts(self, texts: list[np.ndarray], descent: Descent) -> None:
         """Learn from whole texts side by side. The first input is the end token, as after another document."""
@@ -280,7 +298,7 @@ class GatedNetwork:
         texts = [texts[k] for k in order]
         lengths = np.array([len(t) for t in texts])
         found, state = np.zeros(len(texts)), np.zeros((len(texts), HIDDEN), np.float32)
-        last = np.zeros(len(texts), np.int32)
+        last, inputs = np.zeros(len(texts), np.int32), self.weights["input"]
         for start in range(0, lengths[0], WINDOW):
             # Texts are in order of length, so those that go on are always the first ones.
             active = int(np.searchsorted(-lengths, -start, side="left"))
@@ -291,7 +309,7 @@ class GatedNetwork:
             states, targets, rows = [], [], []
             for k in range(min(WINDOW, lengths[0] - start)):
                 n = int(np.searchsorted(-lengths, -(start + k), side="left"))
-                state = self.advance(last[:n], state[:n])[0]
+                state = self.advance(inputs[last[:n]], state[:n])[0]
                 last = goals[k, :n]
                 states.append(state)
                 targets.append(last)
@@ -308,23 +326,62 @@ def text_tokens(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END]
 
 
-def start_network(training: DataFrame, vocabulary: Vocabulary, start_docs: int) -> GatedNetwork:
-    """A network that knows about `start_docs` documents, picked by a hash of their id and text."""
-    texts = row_sample(training.select("doc_id", "text"), start_docs, seed=11)
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Split every text once and save what learning and scoring need of it.
 
-    def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids = [vocabulary.encode(text_tokens(text)).tobytes() for text in text_bytes(batch["text"])]
-        return pa.RecordBatch.from_arrays([pa.array(ids, pa.binary())], ["ids"])
+    `docs` has `doc_id`, `held_out` and `text`. Gives `row` (a number for each
+    row), `doc_id`, `held_out`, `ids` (the network's tokens, 16 bits each) and
+    `n_tokens`; from common words `n_known`, `log_counts` (sum of log10(count +
+    1)) and `log_shares` (the same within their classes, for words outside the
+    head); and `rare`, the other words, whose counts are joined later.
+    """
+    common, heads = vocabulary.common, HEAD_CLASSES * CLASS_WORDS
+    names = ["row", "doc_id", "held_out", "ids", "n_tokens", "n_known", "log_counts", "log_shares", "rare"]
+    types = [pa.binary(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.map_(pa.string(), pa.int64())]
 
-    rows = map_batches(texts, encode, "ids binary").collect()
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        logs = {word: float(np.log10(n + 1)) for word, n in common.items()}
+        row = TaskContext.get().partitionId() << 40
+        for batch in batches:
+            for start in range(0, batch.num_rows, SIDE_BY_SIDE):
+                part, found = batch.slice(start, SIDE_BY_SIDE), []
+                for text in text_bytes(part["text"]):
+                    words = text_tokens(text)
+                    ids = vocabulary.encode(words)
+                    values = np.fromiter(map(logs.get, words, repeat(-1.0)), np.float64, len(words))
+                    unknown, outside = values < 0, ids >= heads
+                    rare = Counter(words[k] for k in np.flatnonzero(unknown).tolist())
+                    values[unknown] = 0
+                    shares = values[outside].sum() - vocabulary.ending_total[ids[outside] - heads].sum()
+                    known = len(words) - rare.total() - (0 if common[END] else 1)
+                    counted = [(word.decode(), n) for word, n in rare.items()]
+                    found.append((ids.astype(np.uint16).tobytes(), len(words), known, values.sum(), shares, counted))
+                rows = pa.array(range(row, row + len(found)), pa.int64())
+                row += len(found)
+                columns = [pa.array(c, t) for c, t in zip(zip(*found, strict=True), types, strict=True)]
+                yield pa.RecordBatch.from_arrays([rows, part["doc_id"], part["held_out"], *columns], names)
+
+    schema = "row long, doc_id long, held_out boolean, ids binary, n_tokens long, n_known long, log_counts double"
+    schema += ", log_shares double, rare map<string,long>"
+    return saved(docs.select("doc_id", "held_out", "text").mapInArrow(run, schema), "encoded-texts")
+
+
+def token_ids(column: pa.Array) -> list[np.ndarray]:
+    """The network's tokens of each text, as `encode_texts` stored them."""
+    return [np.frombuffer(ids, np.uint16).astype(np.int32) for ids in column.to_pylist()]
+
+
+def start_network(encoded: DataFrame, start_docs: int) -> GatedNetwork:
+    """A network that knows about `start_docs` documents, picked by a hash of their id and tokens."""
+    rows = row_sample(encoded.select("doc_id", "ids"), start_docs, seed=11).select("ids").toArrow()
     network = GatedNetwork()
-    if rows:
-        texts = [np.frombuffer(ids, np.int32) for ids in sorted(bytes(row["ids"]) for row in rows)]
+    if rows.num_rows:
+        texts = sorted(token_ids(rows["ids"]), key=bytes)
         network.fit(texts, Descent(network.weights, rate=0.01), passes=3, batch=64)
     return network
 
 
-def learn_round(texts: DataFrame, vocabulary: Vocabulary, network: GatedNetwork, rate: float) -> int:
+def learn_round(encoded: DataFrame, network: GatedNetwork, rate: float) -> int:
     """Let every task learn from all texts of its partition, then average the weights by tokens learned.
 
     Changes the network and gives the number of tokens. Weights are added up in
@@ -338,9 +395,9 @@ def learn_round(texts: DataFrame, vocabulary: Vocabulary, network: GatedNetwork,
         descent = Descent(own.weights, rate)
         waiting: list[np.ndarray] = []
         for batch in batches:
-            for text in text_bytes(batch["text"]):
-                waiting.append(vocabulary.encode(text_tokens(text)))
-                gathered += len(waiting[-1])
+            for ids in token_ids(batch["ids"]):
+                waiting.append(ids)
+                gathered += len(ids)
                 if gathered >= GATHERED_TOKENS:
                     own.fit(waiting, descent)
                     tokens, gathered, waiting = tokens + gathered, 0, []
@@ -360,7 +417,7 @@ def learn_round(texts: DataFrame, vocabulary: Vocabulary, network: GatedNetwork,
             yield weight_rows(sums)
 
     schema = "block int, tokens long, weights binary"
-    rows = sorted(texts.mapInArrow(learn, schema).repartition("block").mapInArrow(add_up, schema).collect())
+    rows = sorted(encoded.select("ids").mapInArrow(learn, schema).repartition("block").mapInArrow(add_up, schema).collect())
     if not rows:
         return 0
     flat, start = np.concatenate([np.frombuffer(row["weights"]) / row["tokens"] for row in rows]), 0
@@ -377,65 +434,47 @@ def weight_rows(sums: dict[int, tuple[int, np.ndarray]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, ["block", "tokens", "weights"])
 
 
-def fit_network(training: DataFrame, vocabulary: Vocabulary, start_docs: int = START_DOCS) -> GatedNetwork:
+def fit_network(encoded: DataFrame, start_docs: int = START_DOCS) -> GatedNetwork:
     """Fit the network on all documents: a start on a few of them, then rounds that together cover each one once."""
-    network = start_network(training, vocabulary, start_docs)
-    turn = F.pmod(F.xxhash64(F.lit(13), "doc_id", "text"), F.lit(ROUNDS))
+    network = start_network(encoded, start_docs)
+    turn = F.pmod(F.xxhash64(F.lit(13), "row"), F.lit(ROUNDS))
     for k in range(ROUNDS):
-        learn_round(training.where(turn == k).select("text"), vocabulary, network, rate=0.01 / (k + 1))
+        learn_round(encoded.where(turn == k), network, rate=0.01 / (k + 1))
     return network
 
 
-def score_texts(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, network: GatedNetwork) -> DataFrame:
+def score_texts(encoded: DataFrame, counts: DataFrame, vocabulary: Vocabulary, network: GatedNetwork) -> DataFrame:
     """Log-likelihood of every whole text.
 
-    Gives `doc_id`, `n_tokens` (words and the end), `n_known` (tokens that the
-    corpus has), `train_tokens` (tokens of the corpus), `base_score` (log10
+    Gives `doc_id`, `held_out`, `n_tokens` (words and the end), `n_known` (tokens that the corpus
+    has), `train_tokens` (tokens of the corpus), `base_score` (log10
     probability by smoothed word frequency alone) and `score` (by the network).
     Null texts count as empty; rows may repeat or lack an id.
     """
-    common, heads = vocabulary.common, HEAD_CLASSES * CLASS_WORDS
     base_total = float(np.log10(vocabulary.tokens + vocabulary.types + 1))
-    names = ["row", "doc_id", "n_tokens", "n_known", "log_counts", "score", "rare"]
-    types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.map_(pa.string(), pa.int64())]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        logs = {word: float(np.log10(n + 1)) for word, n in common.items()}
-        row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for start in range(0, batch.num_rows, SIDE_BY_SIDE):
                 part = batch.slice(start, SIDE_BY_SIDE)
-                texts = [text_tokens(text) for text in text_bytes(part["text"])]
-                ids = [vocabulary.encode(words) for words in texts]
-                scores, found = network.text_chances(ids) / np.log(10), []
-                for doc_id, words, own, score in zip(part["doc_id"].to_pylist(), texts, ids, scores, strict=True):
-                    values = np.fromiter(map(logs.get, words, repeat(-1.0)), np.float64, len(words))
-                    unknown, outside = values < 0, own >= heads
-                    rare = Counter(words[k] for k in np.flatnonzero(unknown).tolist())
-                    values[unknown] = 0
-                    # Words outside the head still need their share within their class.
-                    score += values[outside].sum() - vocabulary.ending_total[own[outside] - heads].sum()
-                    known = len(words) - rare.total() - (0 if common[END] else 1)
-                    row += 1
-                    counted = [(word.decode(), n) for word, n in rare.items()]
-                    found.append((row, doc_id, len(words), known, values.sum(), score, counted))
-                columns = zip(*found, strict=True)
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
+                chances = pa.array(network.text_chances(token_ids(part["ids"])) / np.log(10), pa.float64())
+                yield part.drop_columns(["ids"]).append_column("network", chances)
 
-    schema = "row long, doc_id long, n_tokens long, n_known long, log_counts double, score double, rare map<string,long>"
-    scored = saved(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema), "text-scores")
-    rare = scored.select("row", F.explode("rare").alias("word", "times")).join(counts, "word")
+    schema = encoded.drop("ids", "rare").withColumn("network", F.lit(0.0)).schema
+    scored = saved(encoded.drop("rare").mapInArrow(run, schema), "text-scores")
+    rare = encoded.select("row", F.explode("rare").alias("word", "times")).join(counts, "word")
     rare = rare.groupBy("row").agg(
         F.sum("times").alias("more_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_log_counts")
     )
     more = F.coalesce("more_log_counts", F.lit(0.0))
-    return scored.drop("rare").join(rare, "row", "left").select(
+    return scored.join(rare, "row", "left").select(
         "doc_id",
+        "held_out",
         "n_tokens",
         (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
         (F.col("log_counts") + more - F.col("n_tokens") * base_total).alias("base_score"),
-        (F.col("score") + more).alias("score"),
+        (F.col("network") + F.col("log_shares") + more).alias("score"),
     )
 
 
@@ -446,9 +485,8 @@ def held_out(doc_id: Column) -> Column:
 
 def language_model_scores(docs: DataFrame) -> DataFrame:
     """Fit the model on the documents that are not held out and score all of them; see `score_texts`."""
-    training = docs.where(~held_out(F.col("doc_id")))
-    counts = saved(corpus_counts(training), "word-counts")
+    docs = docs.select(F.col("doc_id").cast("long"), held_out(F.col("doc_id")).alias("held_out"), "text")
+    counts = saved(corpus_counts(docs.where("NOT held_out")), "word-counts")
     vocabulary = build_vocabulary(counts)
-    scores = score_texts(docs, counts, vocabulary, fit_network(training, vocabulary))
-    columns = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
-    return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), *columns)
+    encoded = encode_texts(docs, vocabulary)
+    return score_texts(encoded, counts, vocabulary, fit_network(encoded.where("NOT held_out")))

@@ -218,9 +218,50 @@ def test_network_learns_from_all_documents(spark):
     text = [vocabulary.encode(language_model.text_tokens(rows[0][1].encode()))]
     network = language_model.GatedNetwork()
     unlearned = network.text_chances(text)[0]
-    assert language_model.learn_round(training, vocabulary, network, rate=0.01) == vocabulary.tokens
+    encoded = language_model.encode_texts(training.withColumn("held_out", F.lit(False)), vocabulary)
+    assert language_model.learn_round(encoded, network, rate=0.01) == vocabulary.tokens
     # Without a start, all that the network knows comes from the rounds over all documents.
-    assert language_model.fit_network(training, vocabulary, 0).text_chances(text)[0] > 0.9 * unlearned
+    assert language_model.fit_network(encoded, 0).text_chances(text)[0] > 0.9 * unlearned
+
+
+def test_score_equals_one_text_read_token_by_token(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "COMMON_WORDS", 1100)
+    rows = [(k, " ".join(f"w{(k * j) % 1500}" for j in range(k % 90))) for k in range(400)] + [(400, "Unseen words w1499 w3"), (401, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("held_out", F.col("doc_id") >= 400)
+    counts = language_model.corpus_counts(docs.where("NOT held_out"))
+    vocabulary = language_model.build_vocabulary(counts)
+    encoded = language_model.encode_texts(docs, vocabulary)
+    network = language_model.fit_network(encoded.where("NOT held_out"), 50)
+    got = {r["doc_id"]: r["score"] for r in language_model.score_texts(encoded, counts, vocabulary, network).collect()}
+
+    seen = {r["word"]: r["n"] for r in counts.collect()}
+    head = {word.decode(): k for k, word in enumerate(vocabulary.head)}
+    n_head, n_words, w = len(head), language_model.CLASS_WORDS, network.weights
+    endings = Counter()
+    for word, n in seen.items():
+        if word not in head:
+            endings[language_model.ending_class(word.encode())] += n + 1
+
+    def share(logits, k):
+        return log10(np.exp(logits[k]) / np.exp(logits).sum())
+
+    assert n_head == language_model.HEAD_CLASSES * n_words and len(vocabulary.common) < len(seen)
+    for doc_id, text in rows[::40] + rows[-2:]:
+        state, last, expected = np.zeros(language_model.HIDDEN), 0, 0.0
+        for word in [*words(text), "\n"]:
+            gate, fresh = np.split(np.tanh(w["input"][last] + state @ w["recurrent"]), 2)
+            state = (1 + gate) / 2 * state + (1 - gate) / 2 * fresh
+            classes = state @ w["class"] + w["class_bias"]
+            if word in head:
+                last = head[word]
+                k = last // n_words
+                expected += share(classes, k) + share(state @ w["word"][k] + w["word_bias"][k], last % n_words)
+            else:
+                ending = language_model.ending_class(word.encode())
+                last = n_head + ending
+                expected += share(classes, language_model.HEAD_CLASSES + ending)
+                expected += log10((seen.get(word, 0) + 1) / (endings[ending] + 1))
+        assert got[doc_id] == pytest.approx(expected, rel=1e-4)
 
 
 def test_end_of_document_counts_among_more_frequent_words(spark, monkeypatch):
@@ -257,7 +298,8 @@ def test_copies_of_a_text_are_sampled_one_by_one(spark):
     model = toxicity.fit_toxicity(copies, sample_rows=200)
     assert model.score(rows[1][1]) > 0.8 and model.score(rows[0][1]) < 0.2
     vocabulary = language_model.build_vocabulary(language_model.corpus_counts(copies))
-    start = language_model.start_network(copies, vocabulary, 200)
+    encoded = language_model.encode_texts(copies.withColumn("held_out", F.lit(False)), vocabulary)
+    start = language_model.start_network(encoded, 200)
     assert (start.weights["class_bias"] != 0).any()
 
 
