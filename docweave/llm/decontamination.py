@@ -112,8 +112,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """The documents without any hit word, with all their columns."""
-    found = saved(find_contamination(docs, benchmark, window_words).select(F.col("key").alias("_key")), "contaminated")
-    return docs.join(found, F.md5(docs.text) == F.col("_key"), "left_anti")
+    found = saved(find_contamination(docs, benchmark, window_words).select("key"), "contaminated")
+    return docs.join(found, F.md5(docs.text) == found.key, "left_anti")
 
 
 def cut_ranges(text: Column, ranges: Column) -> Column:
@@ -127,9 +127,8 @@ def cut_ranges(text: Column, ranges: Column) -> Column:
 def remove_spans(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """All documents with all their columns, the hit words cut out of `text`."""
     found = saved(find_contamination(docs, benchmark, window_words), "contaminated")
-    found = found.select(F.col("key").alias("_key"), F.col("ranges").alias("_ranges"))
-    joined = docs.join(found, F.md5(docs.text) == F.col("_key"), "left")
-    text = cut_ranges(docs.text, F.col("_ranges")).alias("text")
+    joined = docs.join(found, F.md5(docs.text) == found.key, "left")
+    text = cut_ranges(docs.text, found.ranges).alias("text")
     return joined.select(*[text if c == "text" else docs[c] for c in docs.columns])
 
 

@@ -62,24 +62,24 @@ def uniform(*columns: Column, seed: int) -> Column:
 
 
 def mix_sources(
-    docs: DataFrame, weights: DataFrame | None = None, epochs: float = 1.0, seed: int = SEED
+    docs: DataFrame, weights: DataFrame | None = None, epochs: float = 1.0, seed: int = SEED, copy_column: str | None = "copy"
 ) -> DataFrame:
     """Copies of documents in the wanted mixture of sources, in one global random order.
 
-    Gives the columns of `docs` and `copy`, numbered from 1 (an own column of
-    that name is replaced). Rows that are equal in id and text get equally many
-    copies. Weights are as in `repetition_rates`. An empty table gives an
-    empty mixture.
+    Gives the columns of `docs` and `copy_column`, which numbers the copies of a
+    row from 1 and replaces an own column of that name; None leaves the numbers
+    out. Rows that are equal in id and text get equally many copies. Weights
+    are as in `repetition_rates`. An empty table gives an empty mixture.
     """
     steps = saved(poisson_steps(repetition_rates(docs, weights, epochs)), "source-rates")
     few = steps.count() <= BROADCAST_SOURCES
-    steps = steps.select(F.col("source").alias("_source"), F.col("steps").alias("_steps"))
     steps = F.broadcast(steps) if few else steps
-    columns = [c for c in docs.columns if c != "copy"]
-    joined = docs.join(steps, docs.source.eqNullSafe(F.col("_source")))
-    place = uniform(docs.doc_id, docs.text, seed=seed)
-    copies = F.size(F.filter("_steps", lambda p: p < place))
-    copies = joined.select(*[docs[c] for c in columns], copies.alias("_copies")).where("_copies > 0")
-    copies = copies.select(*columns, F.explode(F.sequence(F.lit(1), "_copies")).alias("copy"))
-    mixed = copies.withColumn("_order", F.xxhash64(F.lit(seed + 1), "doc_id", "text", "copy"))
-    return mixed.repartition("_order").sortWithinPartitions("_order").drop("_order")
+    # Documents travel as one value, so that their columns may have any name.
+    packed = docs.select(F.struct(*[docs[c] for c in docs.columns if c != copy_column]).alias("doc"))
+    joined = packed.join(steps, F.col("doc.source").eqNullSafe(F.col("source")))
+    place = uniform(F.col("doc.doc_id"), F.col("doc.text"), seed=seed)
+    copies = joined.select("doc", F.size(F.filter("steps", lambda p: p < place)).alias("copies")).where("copies > 0")
+    copies = copies.select("doc", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    mixed = copies.withColumn("place", F.xxhash64(F.lit(seed + 1), "doc.doc_id", "doc.text", "copy"))
+    mixed = mixed.repartition("place").sortWithinPartitions("place")
+    return mixed.select("doc.*", *([F.col("copy").alias(copy_column)] if copy_column else []))

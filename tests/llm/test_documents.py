@@ -193,6 +193,39 @@ def test_mixture_meets_its_weights_and_repeats_itself(spark):
     assert mixing.mix_sources(rows.where("false")).count() == 0
 
 
+def test_copies_follow_the_inverted_poisson_distribution(spark):
+    rows = spark.range(900).select(F.col("id").alias("doc_id"), F.lit("same").alias("text"), F.when(F.col("id") % 3 > 0, "big").alias("source"))
+    weights = spark.createDataFrame([("big", 1.0), (None, 3.0)], "source string, weight double")
+    got = Counter(r["doc_id"] for r in mixing.mix_sources(rows, weights, seed=5).collect())
+    for row in rows.withColumn("place", mixing.uniform(F.col("doc_id"), F.col("text"), seed=5)).collect():
+        rate = 225 / 600 if row["source"] else 675 / 300
+        copies, chance = 0, exp(-rate)
+        reached = chance
+        while reached < row["place"]:
+            copies += 1
+            chance *= rate / copies
+            reached += chance
+        assert got[row["doc_id"]] == copies
+
+
+def test_stages_leave_columns_of_any_name_alone(spark, docs):
+    names = ["copy", "doc", "row", "place", "steps", "copies", "key", "ranges", "_key", "_row", "_order", "toxic", "component_id"]
+    wide = docs.select("*", *[F.lit(k + 7).alias(name) for k, name in enumerate(names)])
+    benchmark = spark.createDataFrame([("a", make_rows()[3][1])], "item_id string, text string")
+    stages = [
+        lambda d: corpus_pipeline.remove_near_duplicates(spark, d, ""),
+        lambda d: corpus_pipeline.mix(spark, d, ""),
+        lambda d: decontamination.remove_contaminated(d, benchmark),
+        lambda d: decontamination.remove_spans(d, benchmark),
+    ]
+    for stage in stages:
+        got = stage(wide)
+        assert got.columns == wide.columns
+        plain = Counter(map(tuple, stage(docs).select("doc_id", "text").collect()))
+        assert Counter((r["doc_id"], r["text"]) for r in got.collect()) == plain
+        assert {tuple(r[name] for name in names) for r in got.collect()} == {tuple(range(7, 7 + len(names)))}
+
+
 def test_mixing_keeps_odd_rows(docs):
     assert mixing.mix_sources(docs, epochs=200.0).select("doc_id", "text").distinct().count() == len({r[:2] for r in make_rows()})
 
