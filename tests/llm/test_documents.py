@@ -297,6 +297,11 @@ def test_score_equals_one_text_read_token_by_token(spark, monkeypatch):
         assert got[doc_id] == pytest.approx(expected, rel=1e-4)
 
 
+def test_language_model_of_an_empty_table_is_empty(docs):
+    got = language_model.language_model_scores(docs.where("false"))
+    assert got.columns == ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"] and got.count() == 0
+
+
 def test_end_of_document_counts_among_more_frequent_words(spark, monkeypatch):
     monkeypatch.setattr(language_model, "COMMON_WORDS", 3)
     counts = language_model.corpus_counts(spark.createDataFrame([("a a b b c c d d",)], "text string"))
