@@ -20,8 +20,8 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
-from itertools import pairwise, repeat
+from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +55,8 @@ WEIGHT_BLOCKS = 64
 SIDE_BY_SIDE = 2000
 # Most frequent words whose counts every task holds; other words' counts are joined.
 COMMON_WORDS = 100_000
+# Other words that a task remembers the class of, before it starts anew.
+REMEMBERED_WORDS = 200_000
 
 
 def ending_class(word: bytes) -> int:
@@ -70,9 +72,17 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
     return counts.union(ends)
 
 
+class WordPlaces(dict):
+    """Place of each common word; other words get the place of their ending class, after all common ones."""
+
+    def __missing__(self, word: bytes) -> int:
+        place = self[word] = self.common + ending_class(word)
+        return place
+
+
 @dataclass
 class Vocabulary:
-    """What every scoring task knows of the corpus."""
+    """What every task that encodes texts knows of the corpus."""
 
     common: dict[bytes, int]
     head: list[bytes]
@@ -80,20 +90,26 @@ class Vocabulary:
     types: int
     # log10 of the sum over an ending class of (count + 1), one more for words never seen.
     ending_total: np.ndarray
-    ids: dict[bytes, int] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        self.ids = {word: k for k, word in enumerate(self.head)}
+        n_head, rank = HEAD_CLASSES * CLASS_WORDS, {word: k for k, word in enumerate(self.head)}
+        ids = [rank[word] if word in rank else n_head + ending_class(word) for word in self.common]
+        self.ids = np.array([*ids, *range(n_head, n_head + ENDING_CLASSES)], np.int32)
+        self.known_places()
+
+    def known_places(self) -> None:
+        self.found = WordPlaces(zip(self.common, range(len(self.common)), strict=True))
+        self.found.common = len(self.common)
+
+    def places(self, words: list[bytes]) -> np.ndarray:
+        """Places of words, which `ids` turns into the network's tokens."""
+        if len(self.found) > len(self.common) + REMEMBERED_WORDS:
+            self.known_places()
+        return np.fromiter(map(self.found.__getitem__, words), np.int32, len(words))
 
     def encode(self, words: list[bytes]) -> np.ndarray:
-        """Head words by rank; other words after them, by class."""
-        ids, n = self.ids, HEAD_CLASSES * CLASS_WORDS
-        if len(ids) > 300_000:
-            self.__post_init__()
-            ids = self.ids
-        for word in set(words).difference(ids):
-            ids[word] = n + ending_class(word)
-        return np.fromiter(map(ids.__getitem__, words), np.int32, len(words))
+        """The network's tokens: head words by rank; other words after them, by class."""
+        return self.ids[self.places(words)]
 
 
 def build_vocabulary(counts: DataFrame) -> Vocabulary:
@@ -340,18 +356,18 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     types = [pa.binary(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.map_(pa.string(), pa.int64())]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        logs = {word: float(np.log10(n + 1)) for word, n in common.items()}
+        # Words outside the common ones add nothing until their counts are joined.
+        logs = np.append(np.log10(np.fromiter(common.values(), np.float64, len(common)) + 1), np.zeros(ENDING_CLASSES))
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for start in range(0, batch.num_rows, SIDE_BY_SIDE):
                 part, found = batch.slice(start, SIDE_BY_SIDE), []
                 for text in text_bytes(part["text"]):
                     words = text_tokens(text)
-                    ids = vocabulary.encode(words)
-                    values = np.fromiter(map(logs.get, words, repeat(-1.0)), np.float64, len(words))
-                    unknown, outside = values < 0, ids >= heads
-                    rare = Counter(words[k] for k in np.flatnonzero(unknown).tolist())
-                    values[unknown] = 0
+                    places = vocabulary.places(words)
+                    ids, values = vocabulary.ids[places], logs[places]
+                    outside = ids >= heads
+                    rare = Counter(words[k] for k in np.flatnonzero(places >= len(common)).tolist())
                     shares = values[outside].sum() - vocabulary.ending_total[ids[outside] - heads].sum()
                     known = len(words) - rare.total() - (0 if common[END] else 1)
                     counted = [(word.decode(), n) for word, n in rare.items()]
