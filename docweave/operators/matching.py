@@ -46,9 +46,11 @@ def find_passages(
     anchors = wanted.where("_length > 0").select(
         "_id", "_passage", "_length", F.xxhash64(F.slice("_inner", F.lit(1), F.col("_length"))).alias("_hash")
     )
+    # The words are a column of their own, so a text is split once and not again for each of its runs.
+    split = texts.select("_doc", F.split("_text", " ").alias("_words"))
     found = None
     for length in sorted(lengths - {0}):
-        runs = texts.select("_doc", F.explode(F.array_distinct(_runs(F.split("_text", " "), length))).alias("_hash"))
+        runs = split.select("_doc", F.explode(F.array_distinct(_runs(F.col("_words"), length))).alias("_hash"))
         candidates = runs.join(anchors.where(F.col("_length") == length), "_hash").select("_doc", "_id", "_passage")
         found = candidates if found is None else found.unionByName(candidates)
     holders = texts.join(wanted.where("_length = 0"), F.contains("_text", "_passage")).select("_doc", "_id")
