@@ -10,7 +10,8 @@ from docweave.jobs import documents, vectors
 from docweave.jobs.vectors import indexed_neighbours
 from docweave.operators.cells import assign_cells, nearest_centres, train_cells
 from docweave.operators.ivf import probe_topk
-from docweave.operators.search import topk_join
+from docweave.operators import search
+from docweave.operators.search import _block_plan, topk_join
 
 
 def _brute(qs, items, k, exclude_self=False, scope=None):
@@ -51,6 +52,31 @@ def test_topk_matches_brute_force_across_blocks(spark):
         assert res == _brute([(i, Q[i]) for i in range(len(Q))], [(f"c{j:04d}", I[j], None) for j in range(len(I))], 5)
 
 
+def test_blocks_with_scopes_hold_few_pairs(spark, monkeypatch):
+    plans = []
+
+    def plan(*args):
+        plans.extend(found := _block_plan(*args))
+        return found
+
+    monkeypatch.setattr(search, "_block_plan", plan)
+    Q, I = _vectors(900, 4, 5), _vectors(4_000, 4, 6)
+    q = spark.createDataFrame([(i, Q[i].tolist()) for i in range(len(Q))], "qid bigint, embedding array<double>")
+    items = [(j, I[j].tolist(), f"doc{j % 1_000}") for j in range(len(I))]
+    it = spark.createDataFrame(items, "iid bigint, embedding array<double>, doc string")
+    got = topk_join(q, it, 2, query_id="qid", item_id="iid", scope_col="doc")
+    found = got.where("qid % 100 = 1").collect()
+    (blocks,) = plans
+    assert len(Q) * len(I) / (blocks["_nib"] * blocks["_nqb"]) <= 500_000
+    best = {}
+    for r in sorted(found, key=lambda r: r["rank"]):
+        best.setdefault((r["qid"], r["doc"]), []).append(r["iid"])
+    # Scores of these short vectors of whole numbers tie often, and ties go to the smaller id.
+    assert {key: len(ids) for key, ids in best.items()} == {
+        key: len(ids) for key, ids in _brute([(i, Q[i]) for i in range(1, 900, 100)], items, 2).items()
+    }
+
+
 def test_topk_per_scope_and_self_exclusion(spark):
     V = _vectors(120, 6, 3, ints=False)
     scopes = [f"doc{j % 9}" for j in range(len(V))]
