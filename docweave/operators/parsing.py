@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docweave.functions.frames import sliced
 from docweave.session import ship_package
 
 STAGED_SCHEMA = (
@@ -86,7 +87,7 @@ def _python_extraction(raw: DataFrame, extractor) -> DataFrame:
     extract: Callable[[bytes], list[str]] = extractor.extract
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches, "content"):
             pages_out, text_out, status_out = [], [], []
             for data in batch.column("content").to_pylist():
                 try:
