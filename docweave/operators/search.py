@@ -34,8 +34,6 @@ MAX_SCOPED_PAIRS = 500_000
 _QUERY_TILE = 256
 # Blocks that one task scores at most, one after the other.
 BLOCKS_PER_TASK = 8
-# More than the rounding error of a cosine from a matrix product.
-_ROUNDING = 1e-9
 
 
 def _stack(values) -> np.ndarray:
@@ -47,14 +45,17 @@ def _stack(values) -> np.ndarray:
 def _row_topk(row: np.ndarray, k: int, query: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Column indexes and scores of the k best items for one query; ties go to the lower index.
 
-    `row` holds the scores of a matrix product, whose last digits depend on the
-    block. All items that may be among the best are scored again, each summed
-    in the same order, so equal vectors get equal scores in every block.
+    `row` holds the scores of a matrix product in single precision, whose last
+    digits depend on the block. All items that may be among the best are scored
+    again in double, each summed in the same order, so equal vectors get equal
+    scores in every block.
     """
+    # Bounds the rounding errors of two dot products of unit vectors together.
+    rounding = (len(query) + 4) * 2 * np.finfo(np.float32).eps
     near = np.flatnonzero(np.isfinite(row))
     if near.size > k:
         cut = np.partition(row[near], near.size - k)[near.size - k]
-        near = near[row[near] >= cut - _ROUNDING]
+        near = near[row[near] >= cut - rounding]
     close = items[near]
     scores = (close * query).sum(axis=1) / np.sqrt((close * close).sum(axis=1) * (query * query).sum())
     best = np.lexsort((near, -scores))[:k]
@@ -107,9 +108,11 @@ def _score_block(q_ids, q_vecs, i_ids, i_vecs, i_scope, k: int, exclude_self: bo
         for query, qid in zip(Q, q_ids):
             found.append(_scope_topk(k, query, I, norms, scopes, id_pos.get(qid)))
     else:
+        unit_queries = (Q / np.sqrt(qn)[:, None]).astype(np.float32)
+        unit_items = (I / np.sqrt(inorm)[:, None]).astype(np.float32)
         for start in range(0, Q.shape[0], _QUERY_TILE):
             Qt = Q[start : start + _QUERY_TILE]
-            S = (Qt @ I.T) / np.sqrt(qn[start : start + _QUERY_TILE, None] * inorm[None, :])
+            S = unit_queries[start : start + _QUERY_TILE] @ unit_items.T
             for r, qid in enumerate(q_ids[start : start + _QUERY_TILE]):
                 j = id_pos.get(qid)
                 if j is not None:
