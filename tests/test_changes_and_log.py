@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from docweave.operators.answerlog import audit_citations, merge_answer_attempts, questions_to_retry
 from docweave.operators.filechanges import apply_file_changes, changed_files, quarantine_events
@@ -117,3 +118,16 @@ def test_answer_log(spark):
     )
     audit = sorted((r["attempt_id"], r["position"], r["label"], r["valid"]) for r in audit_citations(log, chunks).collect())
     assert audit == [(2, 0, "a.pdf-0", True), (2, 1, "b c.pdf-12", False), (2, 2, "a.pdf-0", True)]
+
+
+def test_comparing_files_shuffles_no_bytes(spark, capsys):
+    listing, events = _tables(spark)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, -1)
+    try:
+        changed_files(listing, events).explain("formatted")
+    finally:
+        spark.conf.set(threshold, before)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert shuffled and not [columns for columns in shuffled if "content#" in columns]
