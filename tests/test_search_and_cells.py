@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -213,3 +215,21 @@ def test_indexed_search_finds_most_of_the_exact_hits(spark, data_root):
     near = {(r["question_id"], r["chunk_id"]): r["score"] for r in vectors.indexed_knn_join_job(spark, folder).collect()}
     found = exact.keys() & near.keys()
     assert all(near[k] == pytest.approx(exact[k], abs=1e-12) for k in found) and len(found) >= 0.9 * len(exact)
+
+
+def test_thousands_of_questions_share_one_copy_of_the_items():
+    plan = _block_plan([{"_nq": 20_000, "_ni": 60_000}], 2, search.MAX_BLOCK_ITEMS, search.MAX_BLOCK_QUERIES)
+    assert [(p["_nqb"], p["_nib"]) for p in plan] == [(1, 3)]
+
+
+def test_scoring_single_precision_items_makes_no_second_copy_in_double():
+    items = list(np.random.default_rng(3).normal(size=(8_000, 256)).astype(np.float32))
+    ids = [f"{k:05d}" for k in range(len(items))]
+    tracemalloc.start()
+    try:
+        queries, found, scores, _ = search._score_block(ids[:20], items[:20], ids, items, None, 1, False)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert list(queries) == list(found) == ids[:20] and np.allclose(scores, 1)
+    assert peak < 4 * len(items) * 256 * 4
