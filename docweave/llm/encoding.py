@@ -1,9 +1,9 @@
 """Token ids of whole texts from a tokenizer file, encoding each distinct word once.
 
 Tokenizers that drop white space encode every word by itself, so the ids of a
-text are those of its words in a row. Their words are kept in a bounded table
-per worker, which makes encoding a lookup for all but new words. Any other
-tokenizer encodes whole texts.
+text are those of its words in a row. Words, without case and punctuation where
+these do not matter, are kept in a bounded table per worker, which makes
+encoding a lookup for all but new words. Any other tokenizer encodes whole texts.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # Texts whose ids show whether words are encoded by themselves.
@@ -54,7 +56,7 @@ class WordEncoder:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.capacity = capacity
-        # Words in use, and those of an earlier time, which are taken over when they occur again.
+        # Words or parts of them in use, and those of an earlier time, which are taken over when they occur again.
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
         whole = self._ids([p.encode() for p in _PROBES])
@@ -62,7 +64,7 @@ class WordEncoder:
         # Special tokens as they may stand in a text; words that hold one are encoded as they are.
         self.marks = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.plain = self.tokenizer
-        self.lowers = self.parts_tails = False
+        self.lowers = self.parts_tails = self.joins_letters = False
         if self.by_word and self.tokenizer.normalizer and self.tokenizer.pre_tokenizer:
             normalize, pieces = self.tokenizer.normalizer.normalize_str, self.tokenizer.pre_tokenizer.pre_tokenize_str
             kept = string.ascii_lowercase + string.digits + string.punctuation
@@ -70,6 +72,9 @@ class WordEncoder:
             # A letter or digit never shares a piece with the punctuation behind it, and pieces are encoded one by one.
             ends = (letter + mark for letter in string.ascii_lowercase + string.digits for mark in string.punctuation)
             self.parts_tails = self.lowers and all([p for p, _ in pieces(end)] == list(end) for end in ends)
+            # Letters in any order are one piece, which the model can encode without looking for pieces.
+            pairs = "".join(a + b for a in string.ascii_lowercase for b in string.ascii_lowercase)
+            self.joins_letters = self.lowers and [p for p, _ in pieces(pairs)] == [pairs]
         if self.lowers:
             self.plain = without_normalizer(definition)
             self.plain.no_padding()
@@ -105,39 +110,55 @@ class WordEncoder:
             found += [ids[a:b] for a, b in pairwise(bounds)]
         return found
 
-    def _encode(self, words: set[bytes]) -> dict[bytes, bytes]:
-        """Ids of new words. Many differ only in case and punctuation from others, and share their ids."""
-        text = b" ".join(words).lower()
-        marks = [mark for mark in self.marks if mark in text]
-        marked = [word for word in words if any(mark in word.lower() for mark in marks)] if marks else []
-        order = list(words.difference(marked))
-        lower = list(map(bytes.lower, order)) if self.lowers else order
+    def _encode(self, parts: set[bytes]) -> dict[bytes, bytes]:
+        """Ids of words or parts of words that are not in the table."""
+        plain = [part for part in parts if part and self.lowers and part.isascii()]
+        solid = [part for part in plain if part.isalpha()] if self.joins_letters else []
+        found = dict(zip(solid, map(self._ids_of_piece, solid), strict=True))
+        plain = [part for part in plain if part not in found]
+        found.update(zip(plain, self._ids_by_word(self.plain, plain), strict=True))
+        found[b""] = b""
+        other = list(parts.difference(found))
+        found.update(zip(other, self._ids_by_word(self.tokenizer, other), strict=True))
+        return found
+
+    def _ids_of_piece(self, piece: bytes) -> bytes:
+        ids = [token.id for token in self.plain.model.tokenize(piece.decode())]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _learn(self, parts: set[bytes]) -> None:
+        """Make sure that the table holds all these parts."""
+        new = parts.difference(self.known)
+        if len(self.known) + len(new) > self.capacity // 2:
+            self.older, self.known, new = self.known, {}, parts
+        found = {part: self.older[part] for part in new & self.older.keys()}
+        found.update(self._encode(new.difference(found)))
+        self.known.update(found)
+
+    def _lookup(self, words: list[bytes]) -> list[bytes]:
+        """Ids of each of these distinct words. Many differ only in case and punctuation from others, and share their ids."""
+        lower = list(map(bytes.lower, words)) if self.lowers else words
         stems = [word.rstrip(_PUNCTUATION) for word in lower] if self.parts_tails else lower
         # Behind other characters than ASCII letters and digits, punctuation may belong to a longer piece.
         stems = [stem if stem and stem[-1] < 128 else word for stem, word in zip(stems, lower, strict=True)]
         tails = [word[len(stem) :] for stem, word in zip(stems, lower, strict=True)]
-        missing = set(stems).union(tails).difference(self.known, [b""])
-        plain = [word for word in missing if self.lowers and word.isascii()]
-        other = list(missing.difference(plain))
-        ids = dict(zip(plain, self._ids_by_word(self.plain, plain), strict=True))
-        ids.update(zip(other, self._ids_by_word(self.tokenizer, other), strict=True))
-        ids[b""] = b""
-        ids.update((part, self.known[part]) for part in set(stems).union(tails).difference(ids))
-        found = {word: ids[stem] + ids[tail] for word, stem, tail in zip(order, stems, tails, strict=True)}
-        found.update(zip(marked, self._ids_by_word(self.tokenizer, marked), strict=True))
+        text = b" ".join(words).lower()
+        marks = [mark for mark in self.marks if mark in text]
+        marked = [k for k, word in enumerate(words) if any(mark in word.lower() for mark in marks)] if marks else []
+        for k in marked:
+            stems[k] = tails[k] = b""
+        self._learn({b"", *stems, *tails})
+        known = self.known
+        found = [known[stem] + known[tail] if tail else known[stem] for stem, tail in zip(stems, tails, strict=True)]
+        for k, ids in zip(marked, self._ids_by_word(self.tokenizer, [words[k] for k in marked]), strict=True):
+            found[k] = ids
         return found
 
-    def _learn(self, words: set[bytes]) -> dict[bytes, bytes]:
-        """Ids of words that are not in the table, which they then join."""
-        if len(self.known) + len(words) > self.capacity // 2:
-            self.older, self.known = self.known, {}
-        found = {word: self.older[word] for word in words & self.older.keys()}
-        found.update(self._encode(words.difference(found)))
-        self.known.update(found)
-        return found
+    def _groups(self, texts: list[bytes]) -> Iterator[tuple[list[bytes], list[bytes], np.ndarray, np.ndarray]]:
+        """A few texts at a time: their distinct words, the ids of these, which word stands at each place, and each text's places.
 
-    def word_ids(self, texts: list[bytes]) -> Iterator[list[bytes]]:
-        """Per text, the ids of each word in order. Only for tokenizers that encode word by word."""
+        White space at either end of a text gives an empty word there.
+        """
         ends = list(accumulate(map(len, texts)))
         at = 0
         while at < len(texts):
@@ -145,13 +166,28 @@ class WordEncoder:
             at += 1
             while at < len(texts) and ends[at] <= limit:
                 at += 1
-            group = [text.split() for text in texts[start:at]]
-            found = [list(map(self.known.get, words)) for words in group]
-            pairs = zip(group, found, strict=True)
-            new = self._learn({word for words, ids in pairs for word, known in zip(words, ids, strict=True) if known is None})
-            for words, ids in zip(group, found, strict=True):
-                yield [new[word] if known is None else known for word, known in zip(words, ids, strict=True)]
+            split = pc.ascii_split_whitespace(pa.array(texts[start:at], pa.binary()).view(pa.string()))
+            places = split.values.dictionary_encode()
+            words = places.dictionary.view(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+            yield words, self._lookup(words), places.indices.to_numpy(), split.offsets.to_numpy()
+
+    def word_ids(self, texts: list[bytes]) -> Iterator[list[bytes]]:
+        """Per text, the ids of each word in order. Only for tokenizers that encode word by word."""
+        for words, ids, places, bounds in self._groups(texts):
+            for start, end in pairwise(bounds.tolist()):
+                yield [ids[k] for k in places[start:end].tolist() if words[k]]
+
+    def _joined_ids(self, texts: list[bytes]) -> Iterator[bytes]:
+        for _, ids, places, bounds in self._groups(texts):
+            joined = pa.array(ids, pa.large_binary()).take(pa.array(places))
+            _, offsets, data = joined.buffers()
+            if data is None:
+                yield from [b""] * (len(bounds) - 1)
+                continue
+            ends = np.frombuffer(offsets, np.int64, len(joined) + 1)[bounds].tolist()
+            data = memoryview(data)
+            yield from (bytes(data[start:end]) for start, end in pairwise(ends))
 
     def text_ids(self, texts: list[bytes]) -> Iterator[bytes]:
         """Ids of each whole text."""
-        return map(b"".join, self.word_ids(texts)) if self.by_word else iter(self._ids(texts))
+        return self._joined_ids(texts) if self.by_word else iter(self._ids(texts))

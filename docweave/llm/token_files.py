@@ -30,6 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from docweave.functions.frames import sliced
 from docweave.llm.common import saved, text_bytes
 from docweave.llm.encoding import WordEncoder, read_definition
 
@@ -105,16 +106,14 @@ def write_token_files(docs: DataFrame, location: str, tokenizer_path: str, end_i
             blocks.append((at, len(data)))
             return part(data)
 
-        for batch in batches:
-            for start in range(0, batch.num_rows, 200):
-                piece = batch.slice(start, 200)
-                found = encoder.text_ids(text_bytes(piece["text"]))
-                for doc_id, text_ids in zip(piece["doc_id"].to_pylist(), found, strict=True):
-                    ids = text_ids + end
-                    counts.append((doc_id, len(ids) // 4))
-                    waiting += ids
-                    while len(waiting) >= 4 * BLOCK_IDS:
-                        yield block(4 * BLOCK_IDS)
+        for batch in sliced(batches, "text"):
+            found = encoder.text_ids(text_bytes(batch["text"]))
+            for doc_id, text_ids in zip(batch["doc_id"].to_pylist(), found, strict=True):
+                ids = text_ids + end
+                counts.append((doc_id, len(ids) // 4))
+                waiting += ids
+                while len(waiting) >= 4 * BLOCK_IDS:
+                    yield block(4 * BLOCK_IDS)
         if counts:
             if waiting:
                 yield block(len(waiting))

@@ -82,6 +82,13 @@ def test_words_encoded_together_equal_whole_texts(tokenizer):
             assert np.frombuffer(found, "<u4").tolist() == ids(tokenizer, text)
 
 
+def test_words_that_differ_in_case_and_punctuation_share_one_entry(tokenizer):
+    encoder = WordEncoder(read_definition(tokenizer))
+    text = " Harbour harbour, HARBOUR! (harbour) harbour's "
+    assert np.frombuffer(next(encoder.text_ids([text.encode()])), "<u4").tolist() == ids(tokenizer, text)
+    assert set(encoder.known) == {b"", b"harbour", b",", b"!", b"(harbour", b")", b"harbour's"}
+
+
 def test_empty_table_gives_no_tokens(spark, docs, tokenizer, scratch):
     token_files.write_token_files(docs.where("false"), f"{scratch}/ids", tokenizer)
     assert token_files.token_file_documents(spark, f"{scratch}/ids").count() == 0
