@@ -16,7 +16,7 @@ result is unique.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -32,7 +32,11 @@ MAX_BLOCK_QUERIES = 20_000
 MIN_BLOCK_ITEMS = 256
 # Pairs of a query and an item in a block whose items have scopes, since nearly every pair may be a result.
 MAX_SCOPED_PAIRS = 500_000
-_QUERY_TILE = 256
+# Queries and items scored at once, so that their scores stay in a core's cache.
+_QUERY_TILE = 512
+_ITEM_TILE = 2048
+# Pairs that may be among the best ones and are held at once; many equal vectors give many of them.
+_HELD_PAIRS = 500_000
 # Blocks that one task scores at most, one after the other.
 BLOCKS_PER_TASK = 8
 
@@ -53,24 +57,61 @@ def _unit(vectors: np.ndarray, squares: np.ndarray) -> np.ndarray:
     return out
 
 
-def _row_topk(row: np.ndarray, k: int, query: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Column indexes and scores of the k best items for one query; ties go to the lower index.
+def _rounding(dim: int) -> float:
+    """Bounds the rounding errors of two dot products of unit vectors in single precision together."""
+    return (dim + 4) * 2 * float(np.finfo(np.float32).eps)
 
-    `row` holds the scores of a matrix product in single precision, whose last
+
+def _near_pairs(queries: np.ndarray, items: np.ndarray, k: int, own: np.ndarray | None) -> Iterator[tuple[np.ndarray, ...]]:
+    """Query rows, item columns and rough scores of all pairs that may be among a query's k best, and of few others.
+
+    Takes unit vectors. Scores are computed for a tile of items at a time, which
+    stays in a core's cache. The k-th best of the first tile is a floor that
+    items of later tiles must reach. `own` is the column that each query must
+    not find, or -1.
+    """
+    floor = np.full((len(queries), 1), -np.inf, np.float32)
+    room = np.empty(len(queries) * min(len(items), _ITEM_TILE), np.float32)
+    for start in range(0, len(items), _ITEM_TILE):
+        tile = items[start : start + _ITEM_TILE]
+        scores = np.matmul(queries, tile.T, out=room[: len(queries) * len(tile)].reshape(len(queries), -1))
+        if own is not None:
+            rows = np.flatnonzero((own >= start) & (own < start + len(tile)))
+            scores[rows, own[rows] - start] = -np.inf
+        if start == 0 and len(tile) >= k:
+            # Negated, since scores that are not numbers sort last.
+            best = np.partition(-scores, k - 1, axis=1)[:, k - 1 : k]
+            floor = np.where(np.isnan(best), floor, -best - np.float32(_rounding(queries.shape[1])))
+        places = np.flatnonzero(scores >= floor)
+        rough = scores.reshape(-1)[places]
+        places, rough = places[np.isfinite(rough)], rough[np.isfinite(rough)]
+        yield places // len(tile), places % len(tile) + start, rough
+
+
+def _best_of_pairs(
+    queries: np.ndarray, items: np.ndarray, pairs: list[tuple[np.ndarray, ...]], k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query rows, item columns and scores of the k best of these pairs for every query; ties go to the lower column.
+
+    Rough scores are those of a matrix product in single precision, whose last
     digits depend on the block. All items that may be among the best are scored
     again in double, each summed in the same order, so equal vectors get equal
     scores in every block.
     """
-    # Bounds the rounding errors of two dot products of unit vectors together.
-    rounding = (len(query) + 4) * 2 * np.finfo(np.float32).eps
-    near = np.flatnonzero(np.isfinite(row))
-    if near.size > k:
-        cut = np.partition(row[near], near.size - k)[near.size - k]
-        near = near[row[near] >= cut - rounding]
-    close, query = items[near].astype(np.float64), query.astype(np.float64)
-    scores = (close * query).sum(axis=1) / np.sqrt((close * close).sum(axis=1) * (query * query).sum())
-    best = np.lexsort((near, -scores))[:k]
-    return near[best], scores[best]
+    rows, columns, rough = (np.concatenate(parts) for parts in zip(*pairs, strict=True))
+    order = np.lexsort((-rough, rows))
+    rows, columns, rough = rows[order], columns[order], rough[order]
+    # The k-th best of each query, or its last one.
+    last = np.minimum(np.searchsorted(rows, rows) + k, np.searchsorted(rows, rows, side="right")) - 1
+    close = rough >= rough[last] - _rounding(queries.shape[1])
+    rows, columns, scores = rows[close], columns[close], np.empty(close.sum())
+    for start in range(0, len(rows), _ITEM_TILE):
+        at = slice(start, start + _ITEM_TILE)
+        query, item = queries[rows[at]].astype(np.float64), items[columns[at]].astype(np.float64)
+        scores[at] = (item * query).sum(axis=1) / np.sqrt((item * item).sum(axis=1) * (query * query).sum(axis=1))
+    order = np.lexsort((columns, -scores, rows))
+    order = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+    return rows[order], columns[order], scores[order]
 
 
 def _scope_topk(
@@ -117,25 +158,23 @@ def _score_block(q_ids, q_vecs, i_ids, i_vecs, i_scope, k: int, exclude_self: bo
         scopes = np.concatenate([[0], np.cumsum(i_scope[1:] != i_scope[:-1])])
         Q, I = Q.astype(np.float64), I.astype(np.float64)
         norms = (I * I).sum(axis=1)
-        for query, qid in zip(Q, q_ids):
-            found.append(_scope_topk(k, query, I, norms, scopes, id_pos.get(qid)))
+        for row, (query, qid) in enumerate(zip(Q, q_ids)):
+            best, scores = _scope_topk(k, query, I, norms, scopes, id_pos.get(qid))
+            found.append((np.full(len(best), row), best, scores))
     else:
         unit_queries, unit_items = _unit(Q, qn), _unit(I, inorm)
-        for start in range(0, Q.shape[0], _QUERY_TILE):
-            Qt = Q[start : start + _QUERY_TILE]
-            S = unit_queries[start : start + _QUERY_TILE] @ unit_items.T
-            for r, qid in enumerate(q_ids[start : start + _QUERY_TILE]):
-                j = id_pos.get(qid)
-                if j is not None:
-                    S[r, j] = -np.inf
-                found.append(_row_topk(S[r], k, Qt[r], I))
-    items = np.concatenate([best for best, _ in found])
-    return (
-        np.repeat(q_ids, [len(best) for best, _ in found]),
-        i_ids[items],
-        np.concatenate([scores for _, scores in found]),
-        i_scope[items] if i_scope is not None else None,
-    )
+        own = np.array([id_pos.get(qid, -1) for qid in q_ids]) if exclude_self else None
+        for start in range(0, len(Q), _QUERY_TILE):
+            tile = slice(start, start + _QUERY_TILE)
+            pairs = []
+            for near in _near_pairs(unit_queries[tile], unit_items, k, None if own is None else own[tile]):
+                pairs.append(near)
+                if sum(len(rows) for rows, _, _ in pairs) > _HELD_PAIRS:
+                    pairs = [_best_of_pairs(Q[tile], I, pairs, k)]
+            rows, best, scores = _best_of_pairs(Q[tile], I, pairs, k)
+            found.append((rows + start, best, scores))
+    rows, best, scores = (np.concatenate(parts) for parts in zip(*found, strict=True))
+    return q_ids[rows], i_ids[best], scores, i_scope[best] if i_scope is not None else None
 
 
 def _block_plan(sizes: list[dict], parallelism: int, max_items: int, max_queries: int) -> list[dict]:

@@ -54,6 +54,28 @@ def test_topk_matches_brute_force_across_blocks(spark):
         assert res == _brute([(i, Q[i]) for i in range(len(Q))], [(f"c{j:04d}", I[j], None) for j in range(len(I))], 5)
 
 
+def test_block_larger_than_a_tile_keeps_ties_in_order_and_bounds_pairs(monkeypatch):
+    held = []
+
+    def best_of_pairs(queries, items, pairs, k, real=search._best_of_pairs):
+        held.append(sum(len(rows) for rows, _, _ in pairs))
+        return real(queries, items, pairs, k)
+
+    monkeypatch.setattr(search, "_best_of_pairs", best_of_pairs)
+    items = np.random.default_rng(3).integers(-2, 3, (9_000, 8)).astype(np.float32)
+    items[100:8_900] = items[100]  # equal vectors, more than a tile holds
+    ids = [f"c{j:04d}" for j in range(len(items))]
+    picked = [*range(90, 400), *range(8_800, 9_000)]
+    queries, found, _, _ = search._score_block([ids[j] for j in picked], items[picked], ids, items, None, 5, True)
+    got = {}
+    for query, item in zip(queries, found):
+        got.setdefault((query, None), []).append(item)
+    some = picked[::25]
+    rows = [(item, vector, None) for item, vector in zip(ids, items)]
+    assert {key: got[key] for key in ((ids[j], None) for j in some)} == _brute([(ids[j], items[j]) for j in some], rows, 5, True)
+    assert max(held) <= search._HELD_PAIRS + search._QUERY_TILE * search._ITEM_TILE
+
+
 def test_blocks_with_scopes_hold_few_pairs(spark, monkeypatch):
     plans = []
 
