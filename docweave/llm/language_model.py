@@ -17,19 +17,20 @@ carries the state the same way, so no text is cut.
 
 from __future__ import annotations
 
+import math
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docweave.llm.common import ascii_lower, map_batches, row_sample, saved, text_bytes
+from docweave.llm.common import row_sample, saved
 
 # Stands for the end of a document; no word can hold it.
 END = b"\n"
@@ -51,6 +52,8 @@ STEP_TOKENS = 1500
 SOFTMAX_ROWS = 1024
 # Blocks in which the weights of all tasks are added up.
 WEIGHT_BLOCKS = 64
+# Texts that are split into words at once, in bytes; a longer text goes alone.
+SPLIT_BYTES = 4 << 20
 # Texts that one task scores at a time.
 SIDE_BY_SIDE = 2000
 # Most frequent words whose counts every task holds; other words' counts are joined.
@@ -64,10 +67,38 @@ def ending_class(word: bytes) -> int:
     return zlib.crc32(word.decode("utf-8", "replace")[-2:].encode()) % ENDING_CLASSES
 
 
+def split_texts(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """A few texts at a time: their distinct words in ASCII lower case, which word stands at each place, and the number of
+    words in each text. Null counts as empty."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(texts):
+        limit = (ends[start - 1] if start else 0) + SPLIT_BYTES
+        stop = max(start + 1, int(np.searchsorted(ends, limit, side="right")))
+        part = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts.slice(start, stop - start), "")))
+        split = pc.ascii_split_whitespace(part)
+        encoded = split.values.dictionary_encode()
+        places, lengths = encoded.indices.to_numpy(), np.diff(split.offsets.to_numpy())
+        # A text without words is split into one empty word.
+        empty = pc.index(encoded.dictionary, "").as_py()
+        if empty >= 0:
+            places = places[places != empty]
+            lengths[pc.binary_length(part).to_numpy() == 0] = 0
+        yield encoded.dictionary, places, lengths
+        start = stop
+
+
 def corpus_counts(docs: DataFrame) -> DataFrame:
     """How often each word occurs in the texts: `word`, `n`. The end of each document counts as a word."""
-    words = F.split(ascii_lower(F.coalesce("text", F.lit(""))), "[ \t\n\x0b\f\r]+")
-    counts = docs.select(F.explode(words).alias("word")).where("word != ''").groupBy("word").agg(F.count("*").alias("n"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words, places, _ in split_texts(batch["text"]):
+                n = np.bincount(places, minlength=len(words))
+                counts = pa.RecordBatch.from_arrays([words, pa.array(n, pa.int64())], ["word", "n"])
+                yield counts.filter(pa.array(n > 0))
+
+    counts = docs.select("text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     ends = docs.agg(F.lit(END.decode()).alias("word"), F.count("*").alias("n")).where("n > 0")
     return counts.union(ends)
 
@@ -155,12 +186,24 @@ class Descent:
         if not self.tokens:
             return
         self.steps += 1
+        rate, spread = self.rate / (1 - 0.9**self.steps), 1 / math.sqrt(1 - 0.99**self.steps)
         for k, slope in self.slopes.items():
-            mean, square, change = self.mean[k], self.square[k], np.clip(slope / self.tokens, -1, 1)
-            mean += 0.1 * (change - mean)
-            square += 0.01 * (change**2 - square)
-            move = mean / (1 - 0.9**self.steps) / (np.sqrt(square / (1 - 0.99**self.steps)) + 1e-8)
-            self.weights[k] -= np.float32(self.rate) * move.astype(np.float32)
+            mean, square = self.mean[k], self.square[k]
+            slope /= self.tokens
+            np.clip(slope, -1, 1, out=slope)
+            # In place, so that no memory is taken for each step.
+            mean *= 0.9
+            mean += 0.1 * slope
+            slope *= slope
+            slope *= 0.01
+            square *= 0.99
+            square += slope
+            np.sqrt(square, out=slope)
+            slope *= spread
+            slope += 1e-8
+            np.divide(mean, slope, out=slope)
+            slope *= rate
+            self.weights[k] -= slope
             slope[...] = 0
         self.tokens = 0
 
@@ -230,7 +273,7 @@ class GatedNetwork:
         classes = np.where(targets < n_head, targets // CLASS_WORDS, targets - n_head + HEAD_CLASSES).astype(np.int16)
         # In order of class, so that the words of each head class lie together.
         order = np.argsort(classes, kind="stable")
-        states, classes, words = states[order], classes[order], targets[order] % CLASS_WORDS
+        states, classes, words = states.take(order, 0), classes[order], targets[order] % CLASS_WORDS
         found, moves = np.empty(len(order), states.dtype), None if slopes is None else np.zeros_like(states)
 
         def add(at: slice, goals: np.ndarray, name: str, k: int | slice) -> np.ndarray:
@@ -247,26 +290,32 @@ class GatedNetwork:
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
         if slopes is not None:
-            slopes["states"] = moves[back]
+            slopes["states"] = moves.take(back, 0)
         return found[back]
 
     def learn(self, window: np.ndarray, targets: np.ndarray, state: np.ndarray, slopes: dict) -> tuple[np.ndarray, float]:
         """Backpropagate through one window (tokens by texts; target -1: none). Returns the last state and the loss."""
         w, steps = self.weights, len(window)
         states, units = np.empty((steps + 1, *state.shape), state.dtype), np.empty((*window.shape, 2 * HIDDEN), state.dtype)
-        states[0], inputs = state, w["input"][window]
+        states[0], inputs = state, w["input"].take(window, 0)
         for k in range(steps):
             states[k + 1], units[k] = self.advance(inputs[k], states[k])
         flat = targets.reshape(-1)
         real = np.flatnonzero(flat >= 0)
-        loss = -self.log_chances(states[1:].reshape(-1, HIDDEN)[real], flat[real], slopes).sum()
+        loss = -self.log_chances(states[1:].reshape(-1, HIDDEN).take(real, 0), flat[real], slopes).sum()
         into = np.zeros((len(flat), HIDDEN), state.dtype)
         into[real] = slopes.pop("states")
         into = into.reshape(steps, -1, HIDDEN)
         # How the new state moves with what the two tanh take in.
-        keep, moves = 0.5 + 0.5 * units[:, :, :HIDDEN], 1 - units * units
-        moves[:, :, :HIDDEN] *= 0.5 * (states[:-1] - units[:, :, HIDDEN:])
-        moves[:, :, HIDDEN:] *= 1 - keep
+        keep = 0.5 * units[:, :, :HIDDEN]
+        keep += 0.5
+        rest = states[:-1] - units[:, :, HIDDEN:]
+        rest *= 0.5
+        # In place, since taking memory for every window costs more than the sums.
+        moves = np.multiply(units, units, out=units)
+        np.subtract(1, moves, out=moves)
+        moves[:, :, :HIDDEN] *= rest
+        moves[:, :, HIDDEN:] *= np.subtract(1, keep, out=rest)
         later, back = np.zeros_like(state), np.ascontiguousarray(w["recurrent"].T)
         for k in range(steps - 1, -1, -1):
             later += into[k]
@@ -278,7 +327,7 @@ class GatedNetwork:
         slopes["recurrent"] += states[:-1].reshape(-1, HIDDEN).T @ moves
         order = np.argsort(window.astype(np.int16), axis=None, kind="stable")
         used, starts = np.unique(window.reshape(-1)[order], return_index=True)
-        slopes["input"][used] += np.add.reduceat(moves[order], starts)
+        slopes["input"][used] += np.add.reduceat(moves.take(order, 0), starts)
         return states[-1], float(loss)
 
     def learn_texts(self, texts: list[np.ndarray], descent: Descent) -> None:
@@ -325,7 +374,7 @@ class GatedNetwork:
             states, targets, rows = [], [], []
             for k in range(min(WINDOW, lengths[0] - start)):
                 n = int(np.searchsorted(-lengths, -(start + k), side="left"))
-                state = self.advance(inputs[last[:n]], state[:n])[0]
+                state = self.advance(inputs.take(last[:n], 0), state[:n])[0]
                 last = goals[k, :n]
                 states.append(state)
                 targets.append(last)
@@ -353,29 +402,42 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     common, heads = vocabulary.common, HEAD_CLASSES * CLASS_WORDS
     names = ["row", "doc_id", "held_out", "ids", "n_tokens", "n_known", "log_counts", "log_shares", "rare"]
-    types = [pa.binary(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.map_(pa.string(), pa.int64())]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Words outside the common ones add nothing until their counts are joined.
         logs = np.append(np.log10(np.fromiter(common.values(), np.float64, len(common)) + 1), np.zeros(ENDING_CLASSES))
+        # What a place adds to the shares within classes.
+        outside = vocabulary.ids >= heads
+        shares = np.where(outside, logs - vocabulary.ending_total[np.where(outside, vocabulary.ids - heads, 0)], 0.0)
+        (end,) = vocabulary.places([END])
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            for start in range(0, batch.num_rows, SIDE_BY_SIDE):
-                part, found = batch.slice(start, SIDE_BY_SIDE), []
-                for text in text_bytes(part["text"]):
-                    words = text_tokens(text)
-                    places = vocabulary.places(words)
-                    ids, values = vocabulary.ids[places], logs[places]
-                    outside = ids >= heads
-                    rare = Counter(words[k] for k in np.flatnonzero(places >= len(common)).tolist())
-                    shares = values[outside].sum() - vocabulary.ending_total[ids[outside] - heads].sum()
-                    known = len(words) - rare.total() - (0 if common[END] else 1)
-                    counted = [(word.decode(), n) for word, n in rare.items()]
-                    found.append((ids.astype(np.uint16).tobytes(), len(words), known, values.sum(), shares, counted))
-                rows = pa.array(range(row, row + len(found)), pa.int64())
-                row += len(found)
-                columns = [pa.array(c, t) for c, t in zip(zip(*found, strict=True), types, strict=True)]
-                yield pa.RecordBatch.from_arrays([rows, part["doc_id"], part["held_out"], *columns], names)
+            done = 0
+            for words, at, lengths in split_texts(batch["text"]):
+                part = batch.slice(done, len(lengths))
+                # Every text is followed by the end token.
+                stops = np.cumsum(lengths + 1)
+                places = np.full(stops[-1], end, np.int32)
+                is_word = np.ones(len(places), bool)
+                is_word[stops - 1] = False
+                places[is_word] = vocabulary.places(words.cast(pa.binary()).to_pylist())[at]
+                ids = vocabulary.ids[places].astype("<u2")
+                ids = pa.Array.from_buffers(
+                    pa.binary(), len(part), [None, pa.py_buffer(np.append(0, 2 * stops).astype(np.int32)), pa.py_buffer(ids)]
+                )
+                # Other words of each text, and how often they occur there.
+                other = np.flatnonzero(places[is_word] >= len(common))
+                text = np.searchsorted(np.cumsum(lengths), other, side="right")
+                pairs, times = np.unique(text * len(words) + at[other], return_counts=True)
+                bounds = np.searchsorted(pairs, np.arange(len(part) + 1) * len(words)).astype(np.int32)
+                rare = pa.MapArray.from_arrays(bounds, words.take(pa.array(pairs % len(words))), pa.array(times, pa.int64()))
+                known = lengths + (common[END] > 0) - np.bincount(text, minlength=len(part))
+                starts = stops - lengths - 1
+                sums = [np.add.reduceat(values[places], starts) for values in (logs, shares)]
+                rows = pa.array(np.arange(row, row + len(part)))
+                numbers = [pa.array(lengths + 1, pa.int64()), pa.array(known, pa.int64()), *map(pa.array, sums)]
+                yield pa.RecordBatch.from_arrays([rows, part["doc_id"], part["held_out"], ids, *numbers, rare], names)
+                row, done = row + len(part), done + len(part)
 
     schema = "row long, doc_id long, held_out boolean, ids binary, n_tokens long, n_known long, log_counts double"
     schema += ", log_shares double, rare map<string,long>"

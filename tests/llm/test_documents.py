@@ -10,6 +10,7 @@ from functools import cache
 from math import exp, log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -251,6 +252,17 @@ def test_language_model_counts_and_probabilities(docs):
     assert all(r["score"] < 0 for r in got)
 
 
+def test_texts_are_split_together_as_one_by_one(monkeypatch):
+    monkeypatch.setattr(language_model, "SPLIT_BYTES", 20)
+    texts = ["", " The the\tcat\r\n", None, "\x0b \x0c", "ÄB Äb\u00a0c \u2003 d", "a long text that goes alone, THAT one", "x"]
+    got = []
+    for words, places, lengths in language_model.split_texts(pa.array(texts)):
+        found = iter(words.take(pa.array(places)).to_pylist())
+        got += [[next(found).encode() for _ in range(n)] for n in lengths]
+        assert next(found, None) is None
+    assert got == [language_model.text_tokens((text or "").encode())[:-1] for text in texts]
+
+
 def test_network_learns_from_all_documents(spark):
     rows = [(k, "one two three four " * 40) for k in range(300)] + [(None, None)]
     training = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
